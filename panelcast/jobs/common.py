@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import panel as panel_ops
+from panelcast.session import fresh_dir
 from panelcast.sources import facts as facts_src
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, write_parquet
 
 
 def facts(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +41,24 @@ def demand_panel(spark: SparkSession, root: str) -> DataFrame:
 def product_panel(spark: SparkSession, root: str) -> DataFrame:
     """The panel collapsed to one series per product."""
     return panel_ops.product_month_panel(demand_panel(spark, root))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new folder under the shared output root and read it back.
+
+    Jobs that scan an expensive intermediate several times (the panel feeding
+    many totals and joins) store it once; that also cuts the lineage, so a
+    lost executor re-reads the table instead of recomputing the completion.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The dense demand panel, written once and read back."""
+    return stored(demand_panel(spark, root), "panel")
+
+
+def stored_product_panel(spark: SparkSession, root: str) -> DataFrame:
+    return stored(product_panel(spark, root), "product_panel")
