@@ -94,3 +94,21 @@ SELECT 'customer' AS kind, customer_id AS id, min(fecha) AS first_month, max(fec
        count(DISTINCT fecha) AS n_months FROM facts GROUP BY customer_id
 UNION ALL
 SELECT 'product', product_id, min(fecha), max(fecha), count(DISTINCT fecha) FROM facts GROUP BY product_id""")
+
+
+def stream_sell_in_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Current fact table maintained by the streaming upsert of the sell-in feed.
+
+    The feed table is read as a file stream (available-now trigger) into a
+    new table folder with its own checkpoint; the result is the table the
+    stream keeps, which equals the batch merge of the whole feed.
+    """
+    from panelcast.streaming import fact_stream
+    base = fresh_dir(spark, "stream_sell_in_facts")
+    table_dir, checkpoint = f"{base}/table", f"{base}/checkpoint"
+    q = fact_stream.start_fact_stream(spark, f"{root.rstrip('/')}/sell_in.parquet", table_dir, checkpoint)
+    q.awaitTermination()
+    return fact_stream.current_table(spark, table_dir)
+
+
+STREAM_SELL_IN_FACTS_SQL = UPSERT_SELL_IN_FACTS_SQL
