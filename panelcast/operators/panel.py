@@ -78,18 +78,24 @@ def join_on_month(left: DataFrame, right_small: DataFrame, salt_buckets: int = 6
     return salted_left.join(salted_right, ["fecha", "_salt"]).drop("_salt")
 
 
-def product_months(facts: DataFrame, lo, hi) -> DataFrame:
-    r = active_ranges(facts, "product_id")
+def product_months(facts: DataFrame, lo, hi, ranges: DataFrame | None = None) -> DataFrame:
+    r = active_ranges(facts, "product_id") if ranges is None else ranges
     return r.select("product_id", month_sequence(
         F.greatest("first_month", F.lit(lo)), F.least("last_month", F.lit(hi))).alias("fecha"))
 
 
-def customer_months(facts: DataFrame, lo, hi, extend_from: dt.date | None,
-                    extend_to: dt.date | None) -> DataFrame:
-    r = active_ranges(facts, "customer_id")
+def customer_last_month(extend_from: dt.date | None, extend_to: dt.date | None):
+    """A customer's last active month, extended to ``extend_to`` when it is at or after ``extend_from``."""
     last = F.col("last_month")
     if extend_from is not None and extend_to is not None:
         last = F.when(last >= F.lit(extend_from), F.greatest(last, F.lit(extend_to))).otherwise(last)
+    return last
+
+
+def customer_months(facts: DataFrame, lo, hi, extend_from: dt.date | None,
+                    extend_to: dt.date | None, ranges: DataFrame | None = None) -> DataFrame:
+    r = active_ranges(facts, "customer_id") if ranges is None else ranges
+    last = customer_last_month(extend_from, extend_to)
     return r.select("customer_id", month_sequence(
         F.greatest("first_month", F.lit(lo)), F.least(last, F.lit(hi))).alias("fecha"))
 
@@ -143,10 +149,29 @@ def build_demand_panel(facts: DataFrame, stocks: DataFrame, products: DataFrame,
     without a fact; product attributes are NULL for unknown products.
     """
     lo, hi = month_bounds(facts)
-    pm = product_months(facts, lo, hi)
+    return panel_from_ranges(facts, stocks, products, active_ranges(facts, "product_id"),
+                             active_ranges(facts, "customer_id"), lo, hi, extend_from, extend_to, salt_buckets)
+
+
+def panel_from_ranges(facts: DataFrame, stocks: DataFrame, products: DataFrame, product_ranges: DataFrame,
+                      customer_ranges: DataFrame, lo, hi, extend_from: dt.date | None = dt.date(2019, 9, 1),
+                      extend_to: dt.date | None = dt.date(2020, 1, 1), salt_buckets: int = 64,
+                      months: DataFrame | None = None) -> DataFrame:
+    """The demand panel from given active ranges, optionally only for the months in ``months``.
+
+    ``product_ranges`` / ``customer_ranges`` hold (id, first_month,
+    last_month); ``lo`` and ``hi`` are the least and greatest fact month.
+    With ``months`` (a small table of ``fecha``) only those months are
+    built, and ``facts`` needs to hold only those months' facts.
+    """
+    pm = product_months(facts, lo, hi, product_ranges)
+    cm = customer_months(facts, lo, hi, extend_from, extend_to, customer_ranges)
+    if months is not None:
+        pm = pm.join(F.broadcast(months), "fecha", "left_semi")
+        cm = cm.join(F.broadcast(months), "fecha", "left_semi")
+        facts = facts.join(F.broadcast(months), "fecha", "left_semi")
     pm = (pm.join(stocks.select("fecha", "product_id", "stock_final"), ["product_id", "fecha"], "left")
             .join(products.select("product_id", *ATTRIBUTES), "product_id", "left"))
-    cm = customer_months(facts, lo, hi, extend_from, extend_to)
     grid = join_on_month(pm, cm, salt_buckets)
     panel = _cogroup_grid_and_facts(grid, facts)
     return panel.select(
