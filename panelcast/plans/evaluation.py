@@ -11,6 +11,7 @@ product.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +184,27 @@ def model_average(forecasts: DataFrame, listed: DataFrame) -> DataFrame:
     """Mean over runs of the clipped product sums, per month and listed product."""
     s = product_forecast_sums(forecasts, listed)
     return s.groupBy("periodo", "product_id").agg(F.avg("pred").alias("avg_pred"), F.count("*").alias("n_runs"))
+
+
+class ProductErrorEvaluator(Evaluator):
+    """Spark ML evaluator of the product-level error, for tuning with ``CrossValidator`` and friends.
+
+    Sums label and prediction per product, raises negative prediction sums
+    to 0 and returns sum |real - pred| / sum real; smaller is better.
+    """
+
+    def __init__(self, label_col: str = "label", prediction_col: str = "prediction",
+                 product_col: str = "product_id"):
+        super().__init__()
+        self.label_col, self.prediction_col, self.product_col = label_col, prediction_col, product_col
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        per = dataset.groupBy(self.product_col).agg(
+            F.sum(F.coalesce(F.col(self.label_col), F.lit(0.0))).alias("real"),
+            F.sum(F.coalesce(F.col(self.prediction_col), F.lit(0.0))).alias("pred"))
+        row = per.agg(safe_div(F.sum(F.abs(F.col("real") - F.greatest(F.col("pred"), F.lit(0.0)))),
+                               F.sum("real")).alias("e")).first()
+        return float("inf") if row["e"] is None else float(row["e"])
+
+    def isLargerBetter(self) -> bool:
+        return False

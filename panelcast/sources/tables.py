@@ -106,3 +106,21 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def convert_tsv_to_parquet(spark: SparkSession, src: str, dst: str, name: str) -> DataFrame:
+    """Read a tab-separated export of a raw table with its schema and write it as Parquet to a new folder."""
+    df = read_tsv(spark, src, name)
+    write_parquet(df, dst)
+    return spark.read.parquet(dst)
+
+
+def save_frame(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a frame as Parquet or CSV (with header) into a new folder; other formats are an error."""
+    if fmt == "parquet":
+        df.write.mode("errorifexists").parquet(path)
+    elif fmt == "csv":
+        df.write.mode("errorifexists").option("header", True).csv(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+    return path
