@@ -34,8 +34,15 @@ def forecast_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The dense demand panel of the root folder's raw tables."""
-    return panel_ops.build_demand_panel(facts(spark, root), stocks(spark, root), products(spark, root))
+    """The dense demand panel of the root folder's raw tables.
+
+    The completion reads the current facts four times (month bounds, product
+    and customer ranges, the co-group with the grid), so the validated and
+    merged fact table is written once and read back instead of re-scanning
+    and re-merging the raw feed each time.
+    """
+    return panel_ops.build_demand_panel(stored(facts(spark, root), "facts"), stocks(spark, root),
+                                        products(spark, root))
 
 
 def product_panel(spark: SparkSession, root: str) -> DataFrame:
