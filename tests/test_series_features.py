@@ -223,3 +223,18 @@ def test_features_do_not_depend_on_partitioning(spark, panel):
         cols = [W.rolling("mean", "tn", 3).alias("m"), W.lag_col("tn", 2).alias("l")]
         return sorted(tuple(r) for r in df.select(*KEY, *cols).collect())
     assert run(panel.repartition(1)) == run(panel.repartition(7, "fecha"))
+
+
+def test_indicator_bundle_equals_the_separate_folds(spark, panel):
+    bundle = R.indicator_bundle(panel)
+    parts = (R.ema_features(panel).join(R.macd_ppo_trix(panel), KEY)
+             .join(R.momentum_indicators(panel), KEY))
+    cols = bundle.columns
+    assert sorted(cols) == sorted(parts.columns)
+    a = {tuple(r[c] for c in KEY): r for r in bundle.collect()}
+    b = {tuple(r[c] for c in KEY): r for r in parts.select(*cols).collect()}
+    assert a.keys() == b.keys()
+    values = [c for c in cols if c not in KEY]
+    for k in a:
+        for c in values:
+            assert _close(a[k][c], b[k][c]), (k, c, a[k][c], b[k][c])
