@@ -87,3 +87,21 @@ def add_share_weights(panel: DataFrame, value: str = "tn") -> DataFrame:
                        "product_weight": safe_div("_prod", "_month")})
     return j.withColumn("weight_mean", row_mean(["customer_weight", "product_weight"]) + 0.5) \
             .drop("_month", "_cust", "_prod")
+
+
+def monthly_totals_table(panel: DataFrame, groups: list[str], value: str = "tn") -> DataFrame:
+    """Every (fecha, g) total for all groups from one aggregation (grouping sets).
+
+    One scan and one partial aggregation replace one job per group; the
+    result has a row per month and non-null value of each group, with that
+    group's column set, the others NULL and ``_g_{g} = 0`` marking the group.
+    """
+    sets = [[F.col("fecha"), F.col(g)] for g in groups]
+    return panel.groupingSets(sets, "fecha", *groups).agg(
+        F.sum(value).alias("_total"), *[F.grouping(g).alias(f"_g_{g}") for g in groups])
+
+
+def totals_of(table: DataFrame, group: str, value: str = "tn") -> DataFrame:
+    """The ``{value}_{group}_vendidas`` slice of :func:`monthly_totals_table` (NULL group values dropped)."""
+    return (table.filter((F.col(f"_g_{group}") == 0) & F.col(group).isNotNull())
+                 .select("fecha", group, F.col("_total").alias(f"{value}_{group}_vendidas")))
