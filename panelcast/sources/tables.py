@@ -124,3 +124,11 @@ def save_frame(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return path
+
+
+def register_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register the raw tables of a folder as temporary views under their table names, for ``spark.sql``."""
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names

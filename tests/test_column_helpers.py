@@ -66,3 +66,11 @@ def test_product_error_evaluator_matches_brute_force(spark):
     expected = sum(abs(a - max(b, 0.0)) for a, b in sums.values()) / sum(a for a, _ in sums.values())
     ev = ProductErrorEvaluator()
     assert math.isclose(ev.evaluate(df), expected) and not ev.isLargerBetter()
+
+
+def test_registered_views_answer_sql(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    tables.register_tables(spark, root, ["sell_in", "products"])
+    n = spark.sql("SELECT count(*) AS n FROM sell_in s JOIN products p USING (product_id)").first()["n"]
+    direct = tables.read_table(spark, root, "sell_in").join(tables.read_table(spark, root, "products"), "product_id")
+    assert n == direct.count() > 0
