@@ -22,6 +22,8 @@ from panelcast.llm.shingles import WordHashes, mixed, shingle_set
 #: Two sets of similarity 0.75 share no band with probability (1 - 0.75**4)**32, about 5 in a million.
 BANDS, BAND_ROWS = 32, 4
 SIMILARITY_PERCENT = 75
+#: The lowest bits of two signatures differ in 16 of 128 places at similarity 0.75; 36 is over five deviations more.
+MAX_DIFFERENT_BITS = 36
 _BLOCK = 512
 
 
@@ -44,31 +46,40 @@ def signature(shingles: np.ndarray, length: int = BANDS * BAND_ROWS) -> np.ndarr
     return least
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band; keys of different bands differ."""
-    rows = signature(shingles).reshape(BANDS, BAND_ROWS).astype(np.uint64)
+def band_keys(coordinates: np.ndarray) -> np.ndarray:
+    """One 64-bit key per band of a signature; keys of different bands differ."""
+    rows = coordinates.reshape(BANDS, BAND_ROWS).astype(np.uint64)
     key = np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_ROWS):
         key = mixed(key + rows[:, i])
     return key.view(np.int64)
 
 
+def lowest_bits(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest bit of each coordinate, packed into 64-bit numbers."""
+    return np.packbits((coordinates & 1).astype(np.uint8)).view(np.int64)
+
+
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Set size, digest of the whole set and band keys of each document."""
+    """Set size, digest of the whole set, band keys and lowest signature bits of each document."""
     def fingerprints(batches):
         hashes = WordHashes()
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), hashes)
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(band_keys(shingles) if len(shingles) else None)
+                coordinates = signature(shingles) if len(shingles) else None
+                bands.append(None if coordinates is None else band_keys(coordinates))
+                sketches.append(None if coordinates is None else lowest_bits(coordinates))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch"])
     return docs.select("doc_id", "text").mapInArrow(
-        fingerprints, "doc_id long, n_shingles long, digest binary, bands array<long>")
+        fingerprints, "doc_id long, n_shingles long, digest binary, bands array<long>, "
+                      "sketch array<long>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -95,9 +106,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(similar, "a long, b long"))
 
 
-def _alike_in_size(pairs: DataFrame) -> DataFrame:
-    """Drop pairs whose set sizes alone rule out the similarity; list each other pair once."""
-    return (pairs.filter(F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILARITY_PERCENT)
+def _promising(pairs: DataFrame) -> DataFrame:
+    """Drop pairs that set sizes or signatures rule out; list each other pair once."""
+    different = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i)))
+                    for i in range(BANDS * BAND_ROWS // 64))
+    return (pairs.filter((F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILARITY_PERCENT)
+                         & (different <= MAX_DIFFERENT_BITS))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -114,19 +128,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prints = stored(_fingerprints(docs), "fingerprints")
     first = prints.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     rows = stored(prints.join(first, "digest", "left").select(
-        "doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.col("bands")).alias("bands")),
-        "set-nodes")
+        "doc_id", "n_shingles", "node", "sketch",
+        F.when(F.col("doc_id") == F.col("node"), F.col("bands")).alias("bands")), "set-nodes")
 
-    banded = rows.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    shared = (banded.groupBy("bucket").agg(F.min(F.struct("a", "n")).alias("low"), F.max("a").alias("high"))
-              .filter("low.a != high").select("bucket", F.col("low.a").alias("b"), F.col("low.n").alias("m")))
+    banded = rows.select(F.col("node").alias("a"), F.explode("bands").alias("bucket"))
+    shared = (banded.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("high"))
+              .filter("b != high").drop("high"))
     members = stored(banded.join(shared, "bucket"), "buckets")
     nodes = members.select("a").distinct()
+    traits = stored(rows.filter("bands is not null").join(nodes, F.col("node") == F.col("a"), "left_semi")
+                    .select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "sketch"), "traits")
+    other_traits = traits.toDF("b", "m", "other_sketch")
     sets = stored(_shingle_sets(docs.join(nodes, docs["doc_id"] == nodes["a"], "left_semi")), "shingle-sets")
-    links = stored(_confirmed(_alike_in_size(members.filter("a != b")), sets), "links")
+    links = stored(_confirmed(_promising(
+        members.filter("a != b").select("a", "b").distinct().join(traits, "a").join(other_traits, "b")), sets), "links")
 
     found = connected_components(links)
-    placed = (members.select("bucket", "a", "n").join(found.withColumnRenamed("node", "a"), "a", "left")
+    placed = (members.select("bucket", "a").join(traits, "a").join(found.withColumnRenamed("node", "a"), "a", "left")
               .withColumn("component", F.coalesce("component", "a")))
     placed = stored(placed, "placed")
     main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
@@ -134,8 +152,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .filter("parts > 1").select("bucket", F.col("main.component").alias("main")))
     mixed_buckets = placed.join(main, "bucket")
     others = mixed_buckets.filter("component != main").select(
-        "bucket", F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = _alike_in_size(mixed_buckets.join(others, "bucket").filter("component != other"))
+        "bucket", F.col("a").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other_sketch"),
+        F.col("component").alias("other"))
+    rest = _promising(mixed_buckets.join(others, "bucket").filter("component != other"))
     more = stored(_confirmed(rest, sets), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
