@@ -21,7 +21,7 @@ from panelcast.llm.suffix_merge import joined, repeated_places
 LENGTH = 100
 ANCHOR_BYTES = 32
 #: Pieces are compared in pools of at least this many bytes; pieces with one anchor share a pool.
-POOL_BYTES = 1 << 17
+POOL_BYTES = 1 << 13
 
 _PLACE_BITS = np.uint64(28)
 _FACTOR = 0x9E3779B97F4A7C15

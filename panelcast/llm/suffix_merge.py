@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_BYTES = 1 << 15
+SHARD_BYTES = 1 << 12
 
 
 def joined(pieces: list[bytes]) -> np.ndarray:
