@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A valid month label: four digits of year followed by the month 01..12.
-PERIODO_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+PERIODO_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def col_(c) -> Column:

@@ -18,7 +18,6 @@ from panelcast.jobs.sql_parts import CLEAN_PRODUCTS, CLEAN_STOCKS, FACTS, with_c
 from panelcast.operators.category import join_small
 from panelcast.sources.tables import read_table
 
-MAX_SIZES = 10_000
 MEASURES = ["plan_precios_cuidados", "cust_request_qty", "cust_request_tn", "tn"]
 
 
@@ -94,13 +93,8 @@ def brand_size_matrix(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("brand", "sku_size").agg(F.sum("tn").alias("_s")))
     brands = j.filter(F.col("brand").isNotNull()).select("brand").distinct()
     sizes = j.filter(F.col("sku_size").isNotNull()).select("sku_size").distinct()
-    # The matrix is every seen brand with every seen size; the sizes are a
-    # dimension with few values, checked below, and each brand row repeats them.
-    size_values = [r[0] for r in sizes.orderBy("sku_size").limit(MAX_SIZES + 1).collect()]
-    if len(size_values) > MAX_SIZES:
-        raise ValueError(f"more than {MAX_SIZES} pack sizes; the matrix would not be a report")
-    size_array = F.array(*[F.lit(v) for v in size_values]) if size_values else F.array().cast("array<int>")
-    grid = brands.select("brand", F.explode(size_array).alias("sku_size"))
+    # The report is every seen brand with every seen size, sold together or not.
+    grid = brands.select("brand").crossJoin(sizes)
     return (grid.join(cells, ["brand", "sku_size"], "left")
                 .select("brand", "sku_size", F.coalesce("_s", F.lit(0.0)).alias("total_tn")))
 

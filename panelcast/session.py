@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins on more keys than a side is already split by keep that split.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,10 +71,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shared_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
-    ``panelcast.output.dir`` wins when set; otherwise a ``panelcast`` folder
+    ``spark.panelcast.output.dir`` wins when set; otherwise a ``panelcast`` folder
     beside the checkpoint data in the shared checkpoint folder.
     """
-    configured = spark.conf.get("panelcast.output.dir", None)
+    configured = spark.conf.get("spark.panelcast.output.dir", None)
     if configured:
         return configured.rstrip("/")
     base = ensure_checkpoint_dir(spark).rstrip("/")

@@ -19,7 +19,7 @@ def spark():
     s = build_session("local[4]", "panelcast-tests", shuffle_partitions=8,
                       extra_conf={"spark.checkpoint.dir": ckpt,
                                   "spark.driver.memory": "6g",
-                                  "panelcast.output.dir": tempfile.mkdtemp(prefix="panelcast-test-out-")})
+                                  "spark.panelcast.output.dir": tempfile.mkdtemp(prefix="panelcast-test-out-")})
     yield s
     s.stop()
 
