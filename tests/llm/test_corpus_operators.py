@@ -291,6 +291,31 @@ def test_text_scores_count_tokens_and_prefer_known_text(spark, corpus):
     assert all(r["score"] < 0 for r in scores)
 
 
+def test_words_in_a_context_form_a_distribution():
+    after = np.array([[3, 0], [1, 0], [0, 0]])
+    anywhere = np.array([0.5, 0.2, 0.3])
+    got = language_model.in_context(after, anywhere, after.sum(axis=0), (after > 0).sum(axis=0))
+    assert np.allclose(got.sum(axis=0), 1) and np.allclose(got[:, 1], anywhere) and got[0, 0] > got[1, 0] > got[2, 0]
+
+
+def test_held_out_text_scores_above_plain_counts_and_mixed_up_text(spark):
+    """Two made-up languages, each with frequent words of its own."""
+    rng = random.Random(9)
+
+    def sentence(language):
+        return " ".join(rng.choice(("uno", "dos", "tres") if language else ("one", "two", "three"))
+                        + " " + f"{'xy'[language]}{rng.randrange(400)}" for _ in range(30))
+    rows = [(i, sentence(i % 2), "web") for i in range(600)]
+    tests = [(1000 + i, sentence(i % 2), "web") for i in range(20)]
+    # Words of one language after the frequent words of the other.
+    swapped = [(1000 + i, t.translate(str.maketrans("xy", "yx")), "web") for i, t, _ in tests]
+    scores = {r["doc_id"]: r for r in language_model.score_texts(
+        documents(spark, rows + tests + swapped), F.col("doc_id") < 1000).collect()}
+    for i, _, _ in tests:
+        assert scores[i]["score"] > scores[i]["base_score"]
+        assert scores[i]["score"] > scores[i + 1000]["score"] + 5
+
+
 def test_shards_are_balanced_and_positions_have_no_gaps(spark, corpus):
     rng = random.Random(6)
     rows = corpus + [(1000 + i, prose(rng, 40), "web") for i in range(2000)]
