@@ -45,6 +45,11 @@ def demand_panel(spark: SparkSession, root: str) -> DataFrame:
                                         products(spark, root))
 
 
+def months(spark: SparkSession, root: str) -> DataFrame:
+    """The months of the demand panel, without building it."""
+    return panel_ops.panel_months(stored(facts(spark, root), "facts"))
+
+
 def product_panel(spark: SparkSession, root: str) -> DataFrame:
     """The panel collapsed to one series per product."""
     return panel_ops.product_month_panel(demand_panel(spark, root))

@@ -29,7 +29,7 @@ def _stored_stats(stats: DataFrame, name: str) -> DataFrame:
 
 def standard_scale_by_product(spark: SparkSession, root: str) -> DataFrame:
     """tn and cust_request_tn standardized with tn's per-product mean and std on months <= 2019-10."""
-    p = common.product_panel(spark, root)
+    p = common.stored_product_panel(spark, root)
     stats = _stored_stats(S.fit_standard(p, "tn", ["product_id"], F.col("fecha") <= F.lit(SCALER_END)),
                           "scaler_standard_tn")
     return S.apply_stats(p, stats, ["product_id"], {"tn_scaled": "tn", "cust_request_tn_scaled": "cust_request_tn"},
@@ -50,7 +50,7 @@ FROM r""")
 
 def robust_scale_by_product(spark: SparkSession, root: str) -> DataFrame:
     """tn scaled by its per-product median and interquartile range on months <= 2019-10."""
-    p = common.product_panel(spark, root)
+    p = common.stored_product_panel(spark, root)
     stats = _stored_stats(S.fit_robust(p, "tn", ["product_id"], F.col("fecha") <= F.lit(SCALER_END)),
                           "scaler_robust_tn")
     return S.apply_stats(p, stats, ["product_id"], {"tn_scaled": "tn"}, S.robust_forward, ["product_id", "fecha"])
@@ -67,7 +67,7 @@ FROM ppanel p LEFT JOIN st USING (product_id)""")
 
 def minmax_scale_by_product(spark: SparkSession, root: str) -> DataFrame:
     """tn divided by its per-product maximum on months <= 2019-10 (minimum fixed at 0)."""
-    p = common.product_panel(spark, root)
+    p = common.stored_product_panel(spark, root)
     stats = _stored_stats(S.fit_minmax(p, "tn", ["product_id"], F.col("fecha") <= F.lit(SCALER_END)),
                           "scaler_minmax_tn")
     return S.apply_stats(p, stats, ["product_id"], {"tn_scaled": "tn"}, S.minmax_forward, ["product_id", "fecha"])
@@ -104,7 +104,7 @@ GLOBAL_ROBUST_SCALE_SQL = _global_robust_sql()
 def time_decay_weights(spark: SparkSession, root: str, decay: float = 0.99,
                        train_end: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
     """Per month: decay ** (age in train months), 1 after the training period."""
-    months = common.product_panel(spark, root).select("fecha").distinct()
+    months = common.months(spark, root)
     return SP.decay_weights(months, train_end, decay)
 
 
@@ -117,7 +117,7 @@ SELECT m.fecha, coalesce(pow(0.99, t.n - t.r - 1), 1.0) AS weight FROM m LEFT JO
 
 def manual_weights_apply(spark: SparkSession, root: str) -> DataFrame:
     """Row weight = product of the dictionary factors by month index, product and customer."""
-    panel = calendar.add_month_index(common.demand_panel(spark, root))
+    panel = calendar.add_month_index(common.stored_panel(spark, root))
     mw = read_table(spark, root, "manual_weights").dropDuplicates(["kind", "key"])
     out = panel
     for kind in ["date_id", "product_id", "customer_id"]:
@@ -144,7 +144,7 @@ LEFT JOIN mw cw ON cw.kind = 'customer_id' AND cw.key = p.customer_id""")
 def time_split_roles(spark: SparkSession, root: str, test_month: dt.date = dt.date(2019, 10, 1),
                      gap: int = 1, start: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
     """Per month: train, test and scaler-fit flags for a forecast test month with a gap."""
-    months = common.demand_panel(spark, root).select("fecha").distinct()
+    months = common.months(spark, root)
     return SP.time_roles(months, test_month, gap, start)
 
 
@@ -156,7 +156,7 @@ FROM (SELECT DISTINCT fecha FROM panel)""")
 
 def split_last_months(spark: SparkSession, root: str) -> DataFrame:
     """Per month: forecast, test, eval or train by position from the latest month."""
-    return SP.positional_roles(common.demand_panel(spark, root).select("fecha").distinct())
+    return SP.positional_roles(common.months(spark, root))
 
 
 SPLIT_LAST_MONTHS_SQL = with_ctes(PANEL, final="""
@@ -180,7 +180,7 @@ FROM facts""")
 
 def hashed_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Shuffled fold from a hash of (product_id, fecha, seed), and positional month fold."""
-    p = calendar.add_month_index(common.product_panel(spark, root))
+    p = calendar.add_month_index(common.stored_product_panel(spark, root))
     return p.select("product_id", "fecha", SP.hash_fold(["product_id", "fecha"], k, seed).alias("fold"),
                     (F.col("date_id") % k).cast("int").alias("month_fold"))
 

@@ -27,9 +27,12 @@ def add_month_index(df: DataFrame, date_col: str = "fecha", name: str = "date_id
     return df.join(F.broadcast(idx), date_col, "left")
 
 
-def add_date_features(df: DataFrame, date_col: str = "fecha") -> DataFrame:
-    """year, mes, quarter, days_in_month, date_id, date_sin and date_cos of each row."""
-    idx = month_index(df, date_col)
+def add_date_features(df: DataFrame, date_col: str = "fecha", months: DataFrame | None = None) -> DataFrame:
+    """year, mes, quarter, days_in_month, date_id, date_sin and date_cos of each row.
+
+    ``months`` holds the months of ``df`` where they can be had for less than computing ``df``.
+    """
+    idx = month_index(df if months is None else months, date_col)
     angle = F.lit(2 * math.pi) * F.col("date_id") / F.col("_n_months")
     d = F.col(date_col)
     return (df.join(F.broadcast(idx), date_col, "left")

@@ -4,14 +4,15 @@ A window ``sum over (fecha, g)`` would shuffle the whole panel once per
 grouping column and put a hot value (a customer holding a tenth of all rows)
 into one task.  Instead each total is a grouped aggregation, which combines
 partially on the map side down to one row per (fecha, g) and task, and is
-joined back.  The totals table is broadcast when its row count is proven
+joined back.  The totals table is broadcast when its size is proven
 small, so the panel keeps its series partitioning; beyond that bound it is a
 shuffle join, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import row_mean, safe_div
@@ -59,6 +60,15 @@ def monthly_value_map(panel: DataFrame, group: str, value: str = "tn") -> DataFr
                   .select("fecha", F.coalesce(F.col(f"{group}_totals"), empty).alias(f"{group}_totals")))
 
 
+def monthly_value_vector(panel: DataFrame, group: str, value: str = "tn") -> DataFrame:
+    """One row per month: a vector with the total of each group value in text order, 0 without rows."""
+    totals = F.col(f"{group}_totals")
+    values = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys(totals)).over(Window.partitionBy()))))
+    return (monthly_value_map(panel, group, value).withColumn("_values", values)
+            .select("fecha", array_to_vector(F.transform("_values", lambda v: F.coalesce(
+                F.try_element_at(totals, v), F.lit(0.0)))).alias(f"{group}_totals")))
+
+
 def top_products_by_month_totals(panel: DataFrame, k: int = 10, value: str = "tn") -> DataFrame:
     """The k products with the largest total in the panel's last month, and their totals per month."""
     last = panel.agg(F.max("fecha")).first()[0]

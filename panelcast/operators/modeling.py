@@ -19,6 +19,7 @@ import random
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +58,17 @@ def training_frame(panel: DataFrame, test_month: dt.date = dt.date(2019, 10, 1),
         W.lead_col("tn", 2, keys).alias("target"),
         (W.lead_col("tn", 1, keys) - F.col("tn")).alias("target_1"),
         (W.lead_col("tn", 2, keys) - W.lead_col("tn", 1, keys)).alias("target_2"))
-    feats = calendar.add_date_features(feats)
     months = panel.select("fecha").distinct()
+    feats = calendar.add_date_features(feats, months=months)
     roles = SP.time_roles(months, test_month, gap)
     weights = SP.decay_weights(months, train_end, decay)
     return feats.join(F.broadcast(roles), "fecha").join(F.broadcast(weights), "fecha")
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """Vector of the features with NULL, NaN and +-inf replaced by 0."""
-    clean = df.withColumns({f"_f_{c}": finite_or_zero(c) for c in features})
+    """Vector of the features with NULL, NaN and +-inf replaced by 0; features that are vectors join as they are."""
+    clean = df.withColumns({f"_f_{c}": F.col(c) if isinstance(df.schema[c].dataType, VectorUDT) else finite_or_zero(c)
+                            for c in features})
     va = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=out)
     return va.transform(clean).drop(*[f"_f_{c}" for c in features])
 

@@ -13,7 +13,7 @@ sparse: a month without a fact means no sale.  Three completion rules exist:
 Plan shape: active months are expanded per entity with
 ``explode(sequence(first, last))`` (no range join).  Products times customers
 is the largest intermediate; the customer side (the slowly growing one) is
-broadcast when its row count is proven small, otherwise both sides are
+broadcast when its size is proven small, otherwise both sides are
 salted so that the few month keys do not concentrate the join in few tasks.
 Grid rows and fact rows are then co-grouped by a union and one aggregation
 that is hash-partitioned on the series key (product_id, customer_id), so the
@@ -34,13 +34,14 @@ PANEL_COLUMNS = ["product_id", "customer_id", "fecha", "periodo", "plan_precios_
                  "cust_request_qty", "cust_request_tn", "tn", "stock_final",
                  "cat1", "cat2", "cat3", "brand", "sku_size"]
 
-#: Largest side (in rows) that is broadcast without a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest side, in bytes of its values as text, that is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded check)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes`` as text."""
+    size = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def month_bounds(facts: DataFrame) -> tuple[dt.date, dt.date]:
@@ -63,7 +64,7 @@ def active_ranges(facts: DataFrame, key: str) -> DataFrame:
 
 
 def join_on_month(left: DataFrame, right_small: DataFrame, salt_buckets: int = 64,
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT, salt_key: str = "product_id") -> DataFrame:
+                  broadcast_limit: int = BROADCAST_BYTES, salt_key: str = "product_id") -> DataFrame:
     """Many-to-many join on ``fecha`` of a large and a slowly growing side.
 
     Month has only tens of values, so a plain shuffle join would run in that
@@ -100,6 +101,14 @@ def customer_months(facts: DataFrame, lo, hi, extend_from: dt.date | None,
         F.greatest("first_month", F.lit(lo)), F.least(last, F.lit(hi))).alias("fecha"))
 
 
+def panel_months(facts: DataFrame, extend_from: dt.date | None = dt.date(2019, 9, 1),
+                 extend_to: dt.date | None = dt.date(2020, 1, 1)) -> DataFrame:
+    """The months of the demand panel, from the active ranges alone."""
+    lo, hi = month_bounds(facts)
+    return product_months(facts, lo, hi).select("fecha").intersect(
+        customer_months(facts, lo, hi, extend_from, extend_to).select("fecha"))
+
+
 def _cogroup_grid_and_facts(grid: DataFrame, facts: DataFrame) -> DataFrame:
     """Union grid rows (attributes, stock) with fact rows and keep one row per key.
 

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.selection import kth_smallest
+from panelcast.operators.selection import order_statistics
 
 
 def time_roles(months: DataFrame, test_month: dt.date, gap: int = 1,
@@ -60,11 +60,9 @@ def hash_fold(cols: list[str], k: int, seed: int = 42) -> Column:
 def tail_split(df: DataFrame, order: list[str], share: float = 0.2) -> DataFrame:
     """is_test for the last ``share`` of rows in the lexicographic ``order`` (keys unique).
 
-    The boundary row is found level by level: counts per value of the first
-    order column (months, few), then of the next column within the boundary
-    value, and the last column by exact k-th value selection, so no window
-    over the whole frame and no single task holds more than one level's
-    distinct values.
+    The boundary row is found level by level: the value of the first order
+    column by exact selection, then that of the next column within it, and so
+    on.  No window spans the whole frame, and only bucket counts are collected.
     """
     n = df.count()
     keep = 1 - Fraction(str(share))
@@ -77,18 +75,11 @@ def tail_split(df: DataFrame, order: list[str], share: float = 0.2) -> DataFrame
     remaining = n_train
     scope = df
     bound = []
-    for i, c in enumerate(order):
-        if i == len(order) - 1:
-            v = kth_smallest(scope, c, remaining)
-            bound.append(v)
-            break
-        counts = sorted(scope.groupBy(c).count().collect(), key=lambda r: r[c])
-        for r in counts:
-            if r["count"] >= remaining:
-                bound.append(r[c])
-                scope = scope.filter(F.col(c) == F.lit(r[c]))
-                break
-            remaining -= r["count"]
+    for c in order:
+        value = order_statistics(scope, {c: [remaining]})[c, remaining]
+        bound.append(value)
+        remaining -= scope.filter(F.col(c) < F.lit(value)).count()
+        scope = scope.filter(F.col(c) == F.lit(value))
     after = F.lit(False)
     for i in reversed(range(len(order))):
         c = F.col(order[i])
