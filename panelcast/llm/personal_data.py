@@ -2,10 +2,11 @@
 
 Identifiers (mail addresses, IP addresses, card and phone numbers) are found by
 pattern.  Each of them has a general form, such as the domain of an address.
-A nearby word reveals the identifier if the identifier is likelier given the
-word than given its general form, in other words if their pointwise mutual
-information exceeds the information in that form.  Such words are masked, or
-removed when most texts that use them also hold the identifier.
+A word reveals the identifier if the identifier is likelier given the word than
+given its general form, in other words if their pointwise mutual information
+exceeds the information in that form, and if chance does not explain that they
+meet.  Such words are masked wherever they occur, or removed when most texts
+that use them also hold the identifier.  Copies of a text count once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import WORD, read_corpus_table, stored
+from panelcast.llm.common import read_corpus_table, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -28,13 +29,13 @@ PATTERNS = {
 GENERAL_FORMS = {"email": r"@.*", "ip": r"^[0-9]+\.[0-9]+", "card": r"^[0-9]", "phone": r"^\+[0-9]+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-#: Words are judged if they lie within this many characters of an identifier.
-CONTEXT_CHARS = 80
-#: A word counts as evidence if it accompanies the identifier in so many different contexts.
-MIN_CONTEXTS = 3
+#: Chance may explain a meeting if it lets this many identifiers of the kind meet the word as often.
+CHANCE = 0.05
 #: Words are removed, not masked, if at least this share of the texts that use them hold the identifier.
 REMOVAL_SHARE = 0.5
-TERM = r"(?<=\s)\p{L}{3,}(?=[\s.,;:!?])"
+#: What may stand around a word; parts of addresses and numbers are no words.
+_OPENS, _CLOSES = r"(?<![^\s\p{Ps}\p{Pi}\"'])", r"(?=[\p{P}]{0,3}(?:\s|$))"
+TERM = _OPENS + r"\p{L}{3,}+" + _CLOSES
 
 
 def _digits(value: Column) -> Column:
@@ -70,8 +71,12 @@ def _located(matches: Column, gaps: Column, shape) -> Column:
         matches, lambda m, i: shape(m, i, F.get(at, 2 * i + 1), F.get(at, 2 * i + 2)))))
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+
+
 def identifiers(docs: DataFrame) -> DataFrame:
-    """Spans of all identifiers of each text, by start and kind, each with the text around it.
+    """Spans of all identifiers of each text, by start and kind, and the distinct words of texts that hold any.
 
     Null texts are empty.  Positions count characters from 0, ends excluded.
     """
@@ -79,79 +84,87 @@ def identifiers(docs: DataFrame) -> DataFrame:
     kinds = list(PATTERNS)
     found = docs.select("doc_id", text.alias("text")).select(
         "doc_id", "text", *[F.regexp_extract_all("text", F.lit(PATTERNS[k]), F.lit(0)).alias(k) for k in kinds])
-    between = found.select("doc_id", F.xxhash64("text").alias("version"), *kinds, *[
+    between = found.select("doc_id", "text", F.xxhash64("text").alias("version"), *kinds, *[
         F.when(F.size(k) > 0, F.split("text", PATTERNS[k], -1)).alias(f"{k}_gaps") for k in kinds])
 
     def spans(rank: int, kind: str) -> Column:
         gaps = F.col(f"{kind}_gaps")
         shaped = _located(F.col(kind), gaps, lambda m, i, start, end: F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), m.alias("value"),
-            F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)).alias("after")))
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), m.alias("value")))
         return F.when(F.size(kind) > 0, F.filter(shaped, lambda s: _valid(kind, s["value"])))
 
     nothing = F.filter(F.array(F.struct(
-        F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("value"),
-        F.lit("").alias("before"), F.lit("").alias("after"))), lambda s: s["start"] > 0)
-    return between.select("doc_id", "version", F.sort_array(F.concat(*[
-        F.coalesce(spans(i, k), nothing) for i, k in enumerate(kinds)])).alias("spans"))
+        F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("value"))),
+        lambda s: s["start"] > 0)
+    return between.select("doc_id", "version", "text", F.sort_array(F.concat(*[
+        F.coalesce(spans(i, k), nothing) for i, k in enumerate(kinds)])).alias("spans")).select(
+        "doc_id", "version", "spans", F.when(F.size("spans") > 0, _words(F.lower("text"))).alias("words"))
+
 
+def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Words that reveal any identifier, and whether they are removed.
 
-def _context_words(found: DataFrame) -> DataFrame:
-    """Every word near an identifier, with its place in the text."""
-    spans = found.filter(F.size("spans") > 0).select("doc_id", "version", F.explode("spans").alias("s"))
+    All counts are of distinct texts.  A general form is taken to fit one text more than were found, as a form
+    met once need not be unique.  Few texts hold a rare identifier, so what chance can do is judged for all
+    identifiers of its kind together.
+    """
+    n_texts = found.select("version").distinct().count()
+    vocabulary = (docs.select(F.explode(_words(F.lower("text"))).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("texts")))
     general = F.coalesce(*[F.when(F.col("s.rank") == i, F.regexp_extract("s.value", GENERAL_FORMS[k], 0))
                            for i, k in enumerate(PATTERNS)])
-    sides = spans.select(
-        "doc_id", "version", "s.rank", F.lower("s.value").alias("identifier"), F.lower(general).alias("general"),
-        F.xxhash64("s.before", "s.after").alias("context"),
-        F.explode(F.array(
-            F.struct((F.col("s.start") - F.length("s.before")).alias("offset"), F.col("s.before").alias("side")),
-            F.struct(F.col("s.end").alias("offset"), F.col("s.after").alias("side")))).alias("part"))
-    words = sides.select("*", F.regexp_extract_all("part.side", F.lit(TERM), F.lit(0)).alias("words"),
-                         F.split("part.side", TERM, -1).alias("gaps"))
-    placed = _located(F.col("words"), F.col("gaps"), lambda m, i, start, end: F.struct(
-        F.lower(m).alias("term"), (F.col("part.offset") + start).alias("start"),
-        (F.col("part.offset") + end).alias("end")))
-    return words.select("doc_id", "version", "rank", "identifier", "general", "context",
-                        F.explode(placed).alias("w")).select("*", "w.*").drop("w")
-
-
-def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs of identifier and word whose mutual information exceeds that of the general form.
-
-    Word frequencies come from all texts.  Copies of one context count as one piece of evidence.
-    """
-    blanks = r"^[^\p{L}]+|[^\p{L}]+$"
-    vocabulary = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
-                              .alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
-                  .groupBy(F.regexp_replace("word", blanks, "").alias("term")).agg(F.sum("texts").alias("texts")))
+    held = stored(found.filter(F.size("spans") > 0).dropDuplicates(["version"])
+                  .select("version", "words", F.explode("spans").alias("s"))
+                  .select("version", "words", "s.rank", F.lower("s.value").alias("identifier"),
+                          F.lower(general).alias("general"))
+                  .dropDuplicates(["version", "rank", "identifier"]), "identifier-texts")
     key = ["rank", "identifier", "general"]
-    together = near.groupBy(*key, "term").agg(F.countDistinct("context").alias("together")).filter(
-        F.col("together") >= MIN_CONTEXTS)
-    contexts = near.groupBy(*key).agg(F.countDistinct("context").alias("contexts"))
-    general = near.groupBy("rank", "general").agg(F.countDistinct("context").alias("general_contexts"))
-    given_word = F.col("together") / F.greatest("texts", "together")
-    return (together.join(contexts, key).join(general, ["rank", "general"]).join(vocabulary, "term")
-            .filter(given_word > F.col("contexts") / F.col("general_contexts"))
-            .select("rank", "identifier", "term", (given_word >= REMOVAL_SHARE).alias("removed")))
+    alone = held.groupBy(*key).agg(F.count("*").alias("held"))
+    forms = held.groupBy("rank", "general").agg(F.countDistinct("version").alias("form"))
+    kinds = alone.groupBy("rank").agg(F.count("*").alias("kind"))
+    together = held.select(*key, F.explode("words").alias("term")).groupBy(*key, "term").agg(
+        F.count("*").alias("together"))
+    given_word, share = F.col("together") / F.col("texts"), F.col("together") / F.col("held")
+    usual = F.col("texts") / n_texts
+    # Bound on the logarithm of the probability that so many of the identifier's texts use the word by chance.
+    surprise = F.col("held") * (share * F.log(share / usual) + F.when(
+        share < 1, (1 - share) * (F.log(1 - share) - F.log(1 - usual))).otherwise(0))
+    return (together.join(alone.join(forms, ["rank", "general"]).join(F.broadcast(kinds), "rank"), key)
+            .join(vocabulary, "term")
+            .filter((given_word > F.col("held") / (F.col("form") + 1)) & (share > usual)
+                    & (surprise > F.log(F.col("kind") / CHANCE)))
+            .groupBy("term").agg(F.max(given_word >= REMOVAL_SHARE).alias("removed")))
+
+
+def _revealing_places(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every place of the revealing words in each text (``terms``), by ``of`` and ``of_version``."""
+    texts = docs.select(F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "of_version", F.xxhash64("text"))
+    used = (texts.select("of", "of_version", F.explode(_words(F.col("text"))).alias("form"))
+            .withColumn("term", F.lower("form")).join(revealing, "term")
+            .groupBy("of", "of_version").agg(
+                F.collect_set("form").alias("forms"),
+                F.collect_set(F.when(F.col("removed"), F.col("form"))).alias("removed")))
+    pattern = F.concat(F.lit(_OPENS + "(?:"), F.array_join("forms", "|"), F.lit(")" + _CLOSES))
+    rows = (texts.alias("t").join(
+        used.alias("u"), F.col("t.of").eqNullSafe(F.col("u.of")) & (F.col("t.of_version") == F.col("u.of_version")))
+        .select("t.of", "t.of_version", "text", "removed", pattern.alias("pattern")))
+    matches = rows.select("of", "of_version", "removed", F.regexp_extract_all("text", "pattern", F.lit(0)).alias("m"),
+                          F.split("text", F.col("pattern"), -1).alias("gaps"))
+    return matches.select("of", "of_version", _located(F.col("m"), F.col("gaps"), lambda m, i, start, end: F.struct(
+        start.alias("start"), F.lit(len(PATTERNS)).alias("rank"), end.alias("end"),
+        F.array_contains("removed", m).alias("removed"))).alias("terms")).dropDuplicates(["of", "of_version"])
 
 
 def disclosing_spans(docs: DataFrame) -> DataFrame:
     """Identifiers (``spans``) and revealing words (``terms``) of each document.
 
-    Words are judged only in texts that hold the identifier themselves, so other texts stay as they are.
     Rows that repeat id and text get equal spans.
     """
     found = stored(identifiers(docs), "identifiers")
-    near = stored(_context_words(found), "context-words")
-    terms = (near.join(revealing_words(docs, near), ["rank", "identifier", "term"])
-             .groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), "start", "end")
-             .agg(F.max("removed").alias("removed")).groupBy("of", "of_version")
-             .agg(F.sort_array(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", "removed")))
-                  .alias("terms")))
+    terms = _revealing_places(docs, stored(revealing_words(docs, found), "revealing-words"))
     return (found.join(terms, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")),
-                       "left").select("doc_id", "version", "spans", "terms"))
+                       "left").select("doc_id", "version", "spans", F.when(F.size("spans") > 0, F.col("terms")).alias("terms")))
 
 
 def _listed(spans: Column) -> Column:

@@ -93,6 +93,15 @@ def test_words_that_reveal_an_identifier_are_masked(spark):
     assert clean[50] == "quillon alone stays" and clean[51] is None
 
 
+def test_words_reveal_identifiers_of_a_single_text(spark):
+    # Invented name and address.
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 40), "web") for i in range(150)]
+    rows += [(200, f"{prose(rng, 9)} ask quillon at q@corp.example {prose(rng, 9)}", "web")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitize(documents(spark, rows)).collect()}
+    assert "quillon" not in clean[200] and "[EMAIL]" in clean[200] and clean[0] == rows[0][1]
+
+
 def test_benchmark_passages_are_found(spark, corpus):
     rng = random.Random(3)
     items = [(i, prose(rng, n)) for i, n in enumerate((20, 35, 35, 60, 3, 0))] + [(9, None), (None, "x")]
