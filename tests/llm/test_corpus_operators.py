@@ -86,11 +86,11 @@ def test_words_that_reveal_an_identifier_are_masked(spark):
             for i in range(5)]
     rows += [(10 + i, f"{prose(rng, 5)} write to the office at p{i}@corp.example today {prose(rng, 5)}", "web")
              for i in range(20)]
-    rows += [(50, "quillon alone stays", "web"), (51, None, "web")]
+    rows += [(50, "Quillon goes everywhere", "web"), (51, None, "web")]
     clean = {r["doc_id"]: r["text"] for r in personal_data.sanitize(documents(spark, rows)).collect()}
     assert len(clean) == len(rows)
     assert all("quillon" not in clean[i] and "office" in clean[i] and "[EMAIL]" in clean[i] for i in range(5))
-    assert clean[50] == "quillon alone stays" and clean[51] is None
+    assert clean[50] == " goes everywhere" and clean[51] is None
 
 
 def test_words_reveal_identifiers_of_a_single_text(spark):
@@ -102,6 +102,16 @@ def test_words_reveal_identifiers_of_a_single_text(spark):
     assert "quillon" not in clean[200] and "[EMAIL]" in clean[200] and clean[0] == rows[0][1]
 
 
+def test_revealing_words_are_found_far_away_and_in_other_texts(spark):
+    # Invented name and numbers.
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 40), "web") for i in range(150)]
+    rows += [(300, f"Tessaly began. {prose(rng, 60)} and +49 30 1234567 ended", "web"),
+             (400, f"tessaly {prose(rng, 5)}", "web"), (401, f"{prose(rng, 9)} +49 40 7654321", "web")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitize(documents(spark, rows)).collect()}
+    assert "essaly" not in clean[300] and "[PHONE]" in clean[300] and "tessaly" not in clean[400]
+
+
 def test_benchmark_passages_are_found(spark, corpus):
     rng = random.Random(3)
     items = [(i, prose(rng, n)) for i, n in enumerate((20, 35, 35, 60, 3, 0))] + [(9, None), (None, "x")]
