@@ -108,9 +108,14 @@ def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     met once need not be unique.  Few texts hold a rare identifier, so what chance can do is judged for all
     identifiers of its kind together.
     """
-    n_texts = found.select("version").distinct().count()
-    vocabulary = (docs.select(F.explode(_words(F.lower("text"))).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("texts")))
+    copies = stored(found.groupBy("version").agg(F.count("*").alias("copies")), "text-copies")
+    n_texts = copies.count()
+    # Each copy counts as its share of the text, so that texts need not be gathered to drop copies.
+    vocabulary = (docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"),
+                              _words(F.lower("text")).alias("words"))
+                  .join(copies.filter("copies > 1"), "version", "left")
+                  .select(F.explode("words").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+                  .groupBy("term").agg(F.round(F.sum("share")).alias("texts")))
     general = F.coalesce(*[F.when(F.col("s.rank") == i, F.regexp_extract("s.value", GENERAL_FORMS[k], 0))
                            for i, k in enumerate(PATTERNS)])
     held = stored(found.filter(F.size("spans") > 0).dropDuplicates(["version"])

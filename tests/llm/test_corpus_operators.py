@@ -112,6 +112,16 @@ def test_revealing_words_are_found_far_away_and_in_other_texts(spark):
     assert "essaly" not in clean[300] and "[PHONE]" in clean[300] and "tessaly" not in clean[400]
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # Invented name and numbers.
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 40), "web") for i in range(150)]
+    rows += [(300 + i, f"ask tessaly at +49 30 1234567 {prose(random.Random(1), 9)}", "web") for i in range(60)]
+    rows += [(401, f"{prose(rng, 9)} +49 40 7654321", "web")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitize(documents(spark, rows)).collect()}
+    assert len(clean) == len(rows) and not any("tessaly" in text for text in clean.values())
+
+
 def test_benchmark_passages_are_found(spark, corpus):
     rng = random.Random(3)
     items = [(i, prose(rng, n)) for i, n in enumerate((20, 35, 35, 60, 3, 0))] + [(9, None), (None, "x")]
