@@ -108,12 +108,12 @@ def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     met once need not be unique.  Few texts hold a rare identifier, so what chance can do is judged for all
     identifiers of its kind together.
     """
-    copies = stored(found.groupBy("version").agg(F.count("*").alias("copies")), "text-copies")
-    n_texts = copies.count()
+    copies = stored(found.groupBy("version").agg(F.count("*").alias("copies")).filter("copies > 1"), "text-copies")
+    n_texts = found.select("version").distinct().count()
     # Each copy counts as its share of the text, so that texts need not be gathered to drop copies.
     vocabulary = (docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"),
                               _words(F.lower("text")).alias("words"))
-                  .join(copies.filter("copies > 1"), "version", "left")
+                  .join(copies, "version", "left")
                   .select(F.explode("words").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
                   .groupBy("term").agg(F.round(F.sum("share")).alias("texts")))
     general = F.coalesce(*[F.when(F.col("s.rank") == i, F.regexp_extract("s.value", GENERAL_FORMS[k], 0))
@@ -145,15 +145,17 @@ def _revealing_places(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     """Every place of the revealing words in each text (``terms``), by ``of`` and ``of_version``."""
     texts = docs.select(F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "of_version", F.xxhash64("text"))
-    used = (texts.select("of", "of_version", F.explode(_words(F.col("text"))).alias("form"))
-            .withColumn("term", F.lower("form")).join(revealing, "term")
-            .groupBy("of", "of_version").agg(
-                F.collect_set("form").alias("forms"),
-                F.collect_set(F.when(F.col("removed"), F.col("form"))).alias("removed")))
-    pattern = F.concat(F.lit(_OPENS + "(?:"), F.array_join("forms", "|"), F.lit(")" + _CLOSES))
+    used = stored(texts.select("of", "of_version", F.explode(_words(F.col("text"))).alias("form"))
+                  .withColumn("term", F.lower("form")).join(revealing, "term").groupBy("of", "of_version")
+                  .agg(F.collect_set(F.struct("form", "removed")).alias("forms")), "used-words")
+    # Texts without such words are dropped first, so that they are never shuffled.
+    texts = texts.join(used.select("of_version").distinct(), "of_version", "left_semi")
+    forms = F.transform("forms", lambda f: f["form"])
+    removed = F.transform(F.filter("forms", lambda f: f["removed"]), lambda f: f["form"])
+    pattern = F.concat(F.lit(_OPENS + "(?:"), F.array_join(forms, "|"), F.lit(")" + _CLOSES))
     rows = (texts.alias("t").join(
         used.alias("u"), F.col("t.of").eqNullSafe(F.col("u.of")) & (F.col("t.of_version") == F.col("u.of_version")))
-        .select("t.of", "t.of_version", "text", "removed", pattern.alias("pattern")))
+        .select("t.of", "t.of_version", "text", removed.alias("removed"), pattern.alias("pattern")))
     matches = rows.select("of", "of_version", "removed", F.regexp_extract_all("text", "pattern", F.lit(0)).alias("m"),
                           F.split("text", F.col("pattern"), -1).alias("gaps"))
     return matches.select("of", "of_version", _located(F.col("m"), F.col("gaps"), lambda m, i, start, end: F.struct(
