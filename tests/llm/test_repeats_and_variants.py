@@ -127,8 +127,8 @@ def test_one_edit_apart_equals_all_pairs():
 def test_variants_lead_to_their_roots(spark):
     counts = {"separate": 200, "seperate": 40, "seperat": 8, "sepperat": 5, "canción": 25, "cancion": 5, "lonely": 7,
               "rare_": 50, "almost": 4, "teahouse": 50, "teahouss": 10, "teahousd": 50}
-    rows = [(i, f"{w.upper() if w == 'lonely' else w}. " * (n // 2) + "7") for i, (w, n) in enumerate(counts.items())]
-    rows += [(i, w) for w, n in counts.items() for i in range(n - n // 2 * 2)] + [(None, None), (1, "")]
+    rows = [(i, f"{w.upper() if w == 'lonely' else w}. " * (n - 1) + "7") for i, (w, n) in enumerate(counts.items())]
+    rows += [(100, w) for w in counts] + [(None, None), (1, "")]
     got = {r["word"]: tuple(r)[1:] for r in spelling.spelling_variants(documents(spark, rows)).collect()}
     assert got == {
         "separate": (None, "separate", 200, 1, None), "seperate": ("separate", "separate", 40, 2, 200),
