@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.jobs import common
 from panelcast.jobs.sql_parts import CLEAN_PRODUCTS, CLEAN_STOCKS, FACTS, VALID_SELL_IN, with_ctes
 from panelcast.operators import panel as panel_ops
+from panelcast.operators.revisions import revision_history
 from panelcast.session import fresh_dir
+from panelcast.sources import fact_store
 from panelcast.sources import facts as facts_src
 from panelcast.sources.tables import read_table, write_parquet
 
@@ -40,14 +42,44 @@ def ingest_sell_in(spark: SparkSession, root: str) -> DataFrame:
 INGEST_SELL_IN_SQL = with_ctes(VALID_SELL_IN, final="SELECT * FROM valid")
 
 
-def upsert_sell_in_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Current fact table: one row per month, customer and product, latest delivery wins."""
-    return common.facts(spark, root)
+def upsert_sell_in_facts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the feed into the stored fact table ``table`` (a new one by default) and return the table.
+
+    It has one row per month, customer and product, and the latest delivery wins.
+    """
+    table = table or fresh_dir(spark, "fact_table")
+    fact_store.upsert(spark, table, facts_src.validate_sell_in(read_table(spark, root, "sell_in"))[0])
+    return fact_store.current_facts(spark, table)
 
 
 UPSERT_SELL_IN_FACTS_SQL = with_ctes(FACTS, final="SELECT * FROM facts")
 
 
+def feed_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Known facts and total tons of each sale month at the end of each delivery month, and what changed."""
+    return revision_history(facts_src.validate_sell_in(read_table(spark, root, "sell_in"))[0]).select(
+        "as_of", "fecha", "n_facts", "total_tn", "n_new", "n_corrected")
+
+
+FEED_REVISION_HISTORY_SQL = with_ctes(VALID_SELL_IN, """
+times AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(load_ts)), date_trunc('month', max(load_ts)),
+                                             INTERVAL 1 MONTH)) AS DATE) AS as_of FROM valid),
+known AS (
+  SELECT as_of, fecha, customer_id, product_id, tn FROM (
+    SELECT t.as_of, v.*, row_number() OVER (
+      PARTITION BY t.as_of, periodo, customer_id, product_id
+      ORDER BY load_ts DESC, tn DESC NULLS LAST, cust_request_tn DESC NULLS LAST,
+               cust_request_qty DESC NULLS LAST, plan_precios_cuidados DESC NULLS LAST) AS rn
+    FROM times t JOIN valid v ON v.load_ts < t.as_of + INTERVAL 1 MONTH)
+  WHERE rn = 1)""", final="""
+SELECT k.as_of, k.fecha, count(*) AS n_facts, sum(coalesce(k.tn, 0)) AS total_tn,
+       count(*) FILTER (WHERE b.fecha IS NULL) AS n_new,
+       count(*) FILTER (WHERE b.fecha IS NOT NULL AND k.tn IS DISTINCT FROM b.tn) AS n_corrected
+FROM known k LEFT JOIN known b ON b.as_of + INTERVAL 1 MONTH = k.as_of AND b.fecha = k.fecha
+  AND b.customer_id = k.customer_id AND b.product_id = k.product_id
+GROUP BY k.as_of, k.fecha""")
+
+
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
     """One row per product, no description, pack size as an integer."""
     return common.products(spark, root)

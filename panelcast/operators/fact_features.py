@@ -25,18 +25,19 @@ def running_customer_totals(facts: DataFrame, value: str = "tn", name: str = "cu
 
 
 def product_growth(facts: DataFrame, months=(1, 3), value: str = "tn") -> DataFrame:
-    """Per (product_id, fecha): relative change of the product's monthly total over k calendar months.
+    """Per (product_id, fecha): growth of the product's monthly total over k months, up to the month before.
 
-    ``growth_k = (total_t - total_{t-k}) / total_{t-k}``; NULL when the earlier
-    month has no facts of the product or its total is 0.
+    ``growth_k = (total_{t-1} - total_{t-1-k}) / total_{t-1-k}``; NULL when one of these calendar months has no
+    facts of the product or the earlier total is 0.  The month's own tons are never part of it.
     """
-    monthly = facts.groupBy("product_id", "fecha").agg(F.sum(value).alias("_t"))
-    out = monthly
-    for k in months:
-        prev = monthly.select("product_id", F.add_months("fecha", k).alias("fecha"), F.col("_t").alias(f"_p{k}"))
-        out = out.join(prev, ["product_id", "fecha"], "left")
-    return out.select("product_id", "fecha",
-                      *[safe_div(F.col("_t") - F.col(f"_p{k}"), F.col(f"_p{k}")).alias(f"growth_{k}") for k in months])
+    number = F.year("fecha") * 12 + F.month("fecha")
+    monthly = facts.groupBy("product_id", "fecha").agg(F.sum(value).alias("_t")).withColumn("_month", number)
+    by_month = Window.partitionBy("product_id").orderBy("_month")
+
+    def total(k: int):
+        return F.sum("_t").over(by_month.rangeBetween(-k, -k))
+    return monthly.select("product_id", "fecha", *[
+        safe_div(total(1) - total(1 + k), total(1 + k)).alias(f"growth_{k}") for k in months])
 
 
 def add_fact_features(facts: DataFrame) -> DataFrame:

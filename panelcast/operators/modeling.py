@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +101,20 @@ def fit_gbt(train: DataFrame, features: list[str], label: str = "target", **kw):
     return gbt(label=label, **kw).fit(rows)
 
 
+def learners(label: str = "target", seed: int = 42) -> dict:
+    """Three kinds of learners with comparable settings: boosted trees, a bagged tree ensemble and ridge regression."""
+    shared = dict(featuresCol="features", labelCol=label, predictionCol="prediction", weightCol="weight")
+    return {"boosted_trees": gbt(label, max_iter=30, seed=seed),
+            "other_trees": RandomForestRegressor(numTrees=40, maxDepth=8, minInstancesPerNode=5, maxBins=64,
+                                                 subsamplingRate=0.6, seed=seed, **shared),
+            "ridge": LinearRegression(regParam=0.1, elasticNetParam=0.0, **shared)}
+
+
+def fit_learner(estimator, rows: DataFrame, features: list[str], label: str = "target"):
+    """Fit any Spark ML estimator on the labelled rows; it may use their ``weight`` and ``is_valid`` columns."""
+    return estimator.fit(with_validation_flag(assemble(rows.filter(F.col(label).isNotNull()), features)))
+
+
 def predict(model, rows: DataFrame, features: list[str], out: str = "prediction") -> DataFrame:
     scored = model.transform(assemble(rows, features))
     return scored.withColumnRenamed("prediction", out).drop("features") if out != "prediction" \

@@ -27,6 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions import date_to_periodo
+
 SERIES = ["product_id", "customer_id"]
 PANEL_KEY = ["product_id", "customer_id", "fecha"]
 ATTRIBUTES = ["cat1", "cat2", "cat3", "brand", "sku_size"]
@@ -38,6 +40,15 @@ PANEL_COLUMNS = ["product_id", "customer_id", "fecha", "periodo", "plan_precios_
 BROADCAST_BYTES = 64 << 20
 
 
+#: Parts each month of a stored panel is split into by product.
+PRODUCT_BUCKETS = 16
+
+
+def product_bucket():
+    """The part of a month's panel that holds a product."""
+    return F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_BUCKETS)).cast("int")
+
+
 def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """True when the values of ``df`` take at most ``max_bytes`` as text."""
     size = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
@@ -110,40 +121,29 @@ def panel_months(facts: DataFrame, extend_from: dt.date | None = dt.date(2019, 9
 
 
 def _cogroup_grid_and_facts(grid: DataFrame, facts: DataFrame) -> DataFrame:
-    """Union grid rows (attributes, stock) with fact rows and keep one row per key.
+    """Union grid rows (with stock) with fact rows and keep one row per key.
 
     Both inputs are repartitioned by the series key, so the aggregation and
-    any later window over the series run without another shuffle.  Only
+    any later window over the series run without another shuffle.  All values are
+    numbers, so rows are small and combined in hash tables.  Only
     grid keys survive (every fact key lies in the grid by construction).
     """
-    g = grid.select(
-        *PANEL_KEY,
-        F.lit(None).cast("string").alias("periodo"),
-        F.lit(None).cast("int").alias("plan_precios_cuidados"),
-        F.lit(None).cast("double").alias("cust_request_qty"),
-        F.lit(None).cast("double").alias("cust_request_tn"),
-        F.lit(None).cast("double").alias("tn"),
-        F.col("stock_final"),
-        *ATTRIBUTES,
-        F.lit(1).alias("_grid"), F.lit(0).alias("_fact"),
-    )
-    f = facts.select(
-        *PANEL_KEY, "periodo", "plan_precios_cuidados", "cust_request_qty", "cust_request_tn", "tn",
-        F.lit(None).cast("double").alias("stock_final"),
-        *[F.lit(None).cast("int" if a == "sku_size" else "string").alias(a) for a in ATTRIBUTES],
-        F.lit(0).alias("_grid"), F.lit(1).alias("_fact"),
-    )
-    both = g.unionByName(f).repartition(*SERIES)
-    agg = both.groupBy(*PANEL_KEY).agg(
-        F.max("_grid").alias("_grid"), F.max("_fact").alias("_fact"),
-        F.max("periodo").alias("periodo"),
-        *[F.max(c).alias(c) for c in ["plan_precios_cuidados", "cust_request_qty", "cust_request_tn", "tn"]],
-        F.max("stock_final").alias("stock_final"),
-        *[F.max(a).alias(a) for a in ATTRIBUTES],
-    )
+    numbers = {"plan_precios_cuidados": "int", "cust_request_qty": "double", "cust_request_tn": "double", "tn": "double"}
+    g = grid.select(*PANEL_KEY, *[F.lit(None).cast(kind).alias(c) for c, kind in numbers.items()], "stock_final",
+                    F.lit(1).alias("_grid"), F.lit(0).alias("_fact"))
+    f = facts.select(*PANEL_KEY, *numbers, F.lit(None).cast("double").alias("stock_final"),
+                     F.lit(0).alias("_grid"), F.lit(1).alias("_fact"))
+    agg = g.unionByName(f).repartition(*SERIES).groupBy(*PANEL_KEY).agg(
+        *[F.max(c).alias(c) for c in ("_grid", "_fact", *numbers, "stock_final")])
     return agg.filter(F.col("_grid") == 1)
 
 
+def with_attributes(df: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product attributes, NULL for unknown products, without a shuffle while the master is small."""
+    known = products.select("product_id", *ATTRIBUTES)
+    return df.join(F.broadcast(known) if fits_broadcast(known) else known, "product_id", "left")
+
+
 def build_demand_panel(facts: DataFrame, stocks: DataFrame, products: DataFrame,
                        extend_from: dt.date | None = dt.date(2019, 9, 1),
                        extend_to: dt.date | None = dt.date(2020, 1, 1),
@@ -165,26 +165,26 @@ def build_demand_panel(facts: DataFrame, stocks: DataFrame, products: DataFrame,
 def panel_from_ranges(facts: DataFrame, stocks: DataFrame, products: DataFrame, product_ranges: DataFrame,
                       customer_ranges: DataFrame, lo, hi, extend_from: dt.date | None = dt.date(2019, 9, 1),
                       extend_to: dt.date | None = dt.date(2020, 1, 1), salt_buckets: int = 64,
-                      months: DataFrame | None = None) -> DataFrame:
-    """The demand panel from given active ranges, optionally only for the months in ``months``.
+                      parts: DataFrame | None = None) -> DataFrame:
+    """The demand panel from given active ranges, optionally only for some ``parts`` of it.
 
     ``product_ranges`` / ``customer_ranges`` hold (id, first_month,
     last_month); ``lo`` and ``hi`` are the least and greatest fact month.
-    With ``months`` (a small table of ``fecha``) only those months are
-    built, and ``facts`` needs to hold only those months' facts.
+    ``parts`` is a small table of ``fecha`` and product ``bucket``; only those are
+    built, and ``facts`` needs to hold only the facts of their months.
     """
     pm = product_months(facts, lo, hi, product_ranges)
     cm = customer_months(facts, lo, hi, extend_from, extend_to, customer_ranges)
-    if months is not None:
-        pm = pm.join(F.broadcast(months), "fecha", "left_semi")
-        cm = cm.join(F.broadcast(months), "fecha", "left_semi")
-        facts = facts.join(F.broadcast(months), "fecha", "left_semi")
-    pm = (pm.join(stocks.select("fecha", "product_id", "stock_final"), ["product_id", "fecha"], "left")
-            .join(products.select("product_id", *ATTRIBUTES), "product_id", "left"))
+    if parts is not None:
+        part = ["fecha", "bucket"]
+        pm, facts = (df.withColumn("bucket", product_bucket()).join(F.broadcast(parts), part, "left_semi").drop("bucket")
+                     for df in (pm, facts))
+        cm = cm.join(F.broadcast(parts), "fecha", "left_semi")
+    pm = pm.join(stocks.select("fecha", "product_id", "stock_final"), ["product_id", "fecha"], "left")
     grid = join_on_month(pm, cm, salt_buckets)
-    panel = _cogroup_grid_and_facts(grid, facts)
+    panel = with_attributes(_cogroup_grid_and_facts(grid, facts), products)
     return panel.select(
-        "product_id", "customer_id", "fecha", "periodo",
+        "product_id", "customer_id", "fecha", F.when(F.col("_fact") == 1, date_to_periodo("fecha")).alias("periodo"),
         F.coalesce("plan_precios_cuidados", F.lit(0)).alias("plan_precios_cuidados"),
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ["cust_request_qty", "cust_request_tn", "tn"]],
         F.when(F.col("_fact") == 1, F.col("stock_final")).alias("stock_final"),
@@ -236,12 +236,11 @@ def complete_started_pairs(facts: DataFrame, stocks: DataFrame, products: DataFr
     p_first = facts.groupBy("product_id").agg(F.min("fecha").alias("first_month"))
     c_first = facts.groupBy("customer_id").agg(F.min("fecha").alias("first_month"))
     pm = p_first.select("product_id", month_sequence(F.col("first_month"), F.lit(hi)).alias("fecha"))
-    pm = (pm.join(stocks.select("fecha", "product_id", "stock_final"), ["product_id", "fecha"], "left")
-            .join(products.select("product_id", *ATTRIBUTES), "product_id", "left"))
+    pm = pm.join(stocks.select("fecha", "product_id", "stock_final"), ["product_id", "fecha"], "left")
     cm = c_first.select("customer_id", month_sequence(F.col("first_month"), F.lit(hi)).alias("fecha"))
     grid = join_on_month(pm, cm, salt_buckets)
     panel = _cogroup_grid_and_facts(grid, facts)
-    filled = _carry_forward(panel, ["plan_precios_cuidados"])
+    filled = with_attributes(_carry_forward(panel, ["plan_precios_cuidados"]), products)
     return filled.select(
         "product_id", "customer_id", "fecha",
         F.coalesce("plan_precios_cuidados", F.lit(0)).alias("plan_precios_cuidados"),

@@ -113,7 +113,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     return best.select(
         "product_id",
         *[F.col(f"b.{f}").alias(f) for f in ["cat1", "cat2", "cat3", "brand"]],
-        F.when(size_text.rlike(r"^[0-9]+$"), F.expr("try_cast(trim(b.sku_size) AS INT)"))
+        F.when(size_text.rlike(r"^[0-9]+\z"), F.expr("try_cast(trim(b.sku_size) AS INT)"))
         .alias("sku_size"),
     )
 

@@ -1,20 +1,18 @@
 """Structured Streaming upsert of the sell-in feed into the keyed current-fact table.
 
-The feed arrives as Parquet delivery files.  Each micro-batch is validated,
-its valid rows are reduced to one row per (periodo, customer_id, product_id)
-with the same winner rule as the batch merge, and the reduced delta and the
-quarantined rows are written under the table folder, tagged by batch id:
+The feed arrives as Parquet delivery files.  The valid rows of each micro-batch are
+merged into the stored fact table (:mod:`panelcast.sources.fact_store`), and the rejected
+ones are written beside it, tagged by batch id:
 
-    <table>/deltas/batch=<id>/attempt=<uuid>/      (Parquet, _SUCCESS last)
-    <table>/quarantine/batch=<id>/attempt=<uuid>/
+    <table>/facts/                                      the current facts
+    <table>/quarantine/batch=<id>/attempt=<uuid>/      (Parquet, _SUCCESS last)
 
 Exactly-once across stops and restarts: the source offsets are in the
 streaming checkpoint, so a restarted query replays only batches that never
-committed, with the same files.  A replayed batch whose output already
-completed is skipped; an attempt that died half-way is never read, because
-readers take, per batch, the first attempt that has a ``_SUCCESS`` marker.
-The current table is the winner-merge of all deltas; since that merge is a
-``max`` over an ordering struct, late deliveries months after their periodo
+committed, with the same files.  Merging a replayed batch again changes no fact, since the
+latest delivery of a key wins.  Its quarantined rows are skipped if they are complete; an
+attempt that died half-way is never read, because readers take, per batch, the first attempt
+that has a ``_SUCCESS`` marker.  Late deliveries months after their periodo
 still replace or add rows of old months and nothing is dropped for lateness.
 No watermark is used: the state is the table itself, not the stream's state
 store.
@@ -26,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources import fact_store
 from panelcast.sources import facts as facts_src
 from panelcast.sources.tables import SELL_IN_SCHEMA
 
@@ -64,19 +63,15 @@ def _batch_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
 
 
 def upsert_batch(table_dir: str):
-    """The ``foreachBatch`` function writing one micro-batch's delta and quarantine."""
+    """The ``foreachBatch`` function that merges one micro-batch and writes its quarantine."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        deltas, quarantine = f"{table_dir}/deltas", f"{table_dir}/quarantine"
-        if _batch_done(spark, deltas, batch_id) and _batch_done(spark, quarantine, batch_id):
-            return
+        quarantine = f"{table_dir}/quarantine"
         valid, bad = facts_src.validate_sell_in(batch)
-        attempt = uuid.uuid4().hex
         if not _batch_done(spark, quarantine, batch_id):
-            bad.write.mode("errorifexists").parquet(f"{quarantine}/batch={batch_id:012d}/attempt={attempt}")
-        if not _batch_done(spark, deltas, batch_id):
-            facts_src.merge_facts(valid).write.mode("errorifexists").parquet(
-                f"{deltas}/batch={batch_id:012d}/attempt={attempt}")
+            bad.write.mode("errorifexists").parquet(
+                f"{quarantine}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+        fact_store.upsert(spark, f"{table_dir}/facts", valid)
     return run
 
 
@@ -99,12 +94,8 @@ def start_fact_stream(spark: SparkSession, source: str, table_dir: str, checkpoi
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current fact table: winner-merge of every committed delta."""
-    paths = _complete_attempts(spark, f"{table_dir}/deltas")
-    if not paths:
-        empty = spark.createDataFrame([], SELL_IN_SCHEMA)
-        return facts_src.merge_facts(facts_src.validate_sell_in(empty)[0])
-    return facts_src.merge_facts(spark.read.parquet(*paths))
+    """The current fact table that the stream maintains."""
+    return fact_store.current_facts(spark, f"{table_dir}/facts")
 
 
 def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
