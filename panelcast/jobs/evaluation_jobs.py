@@ -93,7 +93,7 @@ FROM (SELECT *, avg(y) OVER (PARTITION BY run_id) AS my FROM pairs) GROUP BY run
 
 def alpha_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Per run: error-minimising scale of the product forecasts, and a held-out check."""
-    return ev.alpha_calibration(_errors(spark, root))
+    return ev.alpha_calibration(common.stored(_errors(spark, root), "product_errors"))
 
 
 def zero_share_eval(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ DuckDB's dialect over the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from panelcast.jobs.sql_parts import PANEL, PRODUCT_PANEL, with_ctes
 from panelcast.operators import calendar
 from panelcast.operators import recursive as R
 from panelcast.operators import windows as W
+from panelcast.session import fresh_dir
+from panelcast.sources.tables import write_parquet
 
 KEY = ["product_id", "customer_id", "fecha"]
 SERIES = ["product_id", "customer_id"]
@@ -371,6 +375,31 @@ SELECT product_id, customer_id, fecha, list(vec) OVER {_frame(12)} AS seq, targe
 FROM v QUALIFY pos >= 12""")
 
 
+def demand_outlier_months(spark: SparkSession, root: str, score: Callable = W.median_distance, n: int = 12) -> DataFrame:
+    """Product months whose tons stand out from the product's last ``n`` months.
+
+    ``score`` may be any function from the tons of a window, in time order, to one number; a month stands out
+    if its score is over 3 on either side.  The share of such months is written to ``shares`` by month.
+    """
+    base = fresh_dir(spark, "demand_outlier_months")
+    panel = common.stored_product_panel(spark, root)
+    scored = panel.select("product_id", "fecha", "tn", W.custom(score, "tn", n, ["product_id"]).alias("score"))
+    write_parquet(scored.withColumn("is_outlier", F.coalesce(F.abs("score") > 3, F.lit(False))), f"{base}/months")
+    months = spark.read.parquet(f"{base}/months")
+    write_parquet(months.groupBy("fecha").agg(F.avg(F.col("is_outlier").cast("int")).alias("share")), f"{base}/shares")
+    return months
+
+
+DEMAND_OUTLIER_MONTHS_SQL = with_ctes(PRODUCT_PANEL, """
+recent AS (SELECT product_id, fecha, tn, list(tn) OVER (PARTITION BY product_id ORDER BY fecha
+                                                        ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS tons FROM ppanel),
+middle AS (SELECT *, list_median(tons) AS med FROM recent),
+spread AS (SELECT *, list_median(list_transform(tons, x -> abs(x - med))) AS mad FROM middle),
+scores AS (SELECT *, CASE WHEN len(tons) = 12 AND mad >= 0.000001 THEN (tn - med) / (1.4826 * mad) END AS score
+           FROM spread)""", final="""
+SELECT product_id, fecha, tn, score, coalesce(abs(score) > 3, false) AS is_outlier FROM scores""")
+
+
 def ratio_trend_features(spark: SparkSession, root: str) -> DataFrame:
     """Sold over requested tons, short minus long mean, stock cover and size-weighted quantity."""
     panel = common.demand_panel(spark, root)

@@ -15,6 +15,10 @@ non-null values (default ``n``), otherwise it is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +117,31 @@ def rolling_zscore(c: str, n: int, keys=None, eps: float = 1e-6) -> Column:
                   (F.col(c) - F.avg(c).over(fr)) / (F.stddev_samp(c).over(fr) + F.lit(eps)))
 
 
+def custom(function: Callable[[np.ndarray], float | None], c: str, n: int, keys=None) -> Column:
+    """Any function from the values of a trailing window, in time order, to one number.
+
+    The function runs in Python, once per row.  Missing values are NaN, and None or NaN as its result is NULL.
+    The first rows of a series have shorter windows.  Where a built-in statistic exists, it is much faster.
+    """
+    @F.pandas_udf("double")
+    def value(values: pd.Series) -> float:
+        result = function(values.to_numpy(float))
+        return float("nan") if result is None else float(result)
+    return value(F.col(c).cast("double")).over(trailing(n, keys))
+
+
+def median_distance(values: np.ndarray, n: int = 12, least: float = 1e-6) -> float | None:
+    """How far the last value lies from the window's median, in robust standard deviations.
+
+    None for fewer than ``n`` values, and if the median distance of all values is below ``least``.
+    """
+    if len(values) < n:
+        return None
+    middle = np.median(values)
+    spread = np.median(np.abs(values - middle))
+    return None if not spread >= least else (values[-1] - middle) / (1.4826 * spread)
+
+
 def add_lags(df: DataFrame, columns: list[str], lags: list[int], keys=None) -> DataFrame:
     """``{c}_lag_{k}``: value of ``c`` on the k-th earlier row of the same series."""
     return df.select("*", *[lag_col(c, k, keys).alias(f"{c}_lag_{k}") for c in columns for k in lags])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import clip_low, nan_to_null, safe_div
+from panelcast.operators.selection import weighted_medians
 
 FORECAST_KEY = ["run_id", "periodo", "product_id", "customer_id"]
 
@@ -113,17 +114,10 @@ def best_scale(errors: DataFrame, group: str = "run_id", lo: float = 0.0, hi: fl
     weighted median of T/P with weights P, clipped to [lo, hi].  Groups with
     no positive forecast have a constant objective and get 1.0.
     """
-    pos = errors.filter(F.col("pred") > 0).select(group, (F.col("real") / F.col("pred")).alias("r"),
-                                                   F.col("pred").alias("wt"))
-    w = Window.partitionBy(group).orderBy("r").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(group)
-    ranked = pos.select(group, "r", F.sum("wt").over(w).alias("cum"), F.sum("wt").over(total).alias("tot"))
-    median = (ranked.filter(F.col("cum") >= F.col("tot") / 2).groupBy(group)
-                    .agg(F.min("r").alias("r_med")))
+    median = weighted_medians(errors.filter(F.col("pred") > 0), group, F.col("real") / F.col("pred"), F.col("pred"), lo, hi)
     groups = errors.select(group).distinct()
     return groups.join(median, group, "left").select(
-        group, F.when(F.col("r_med").isNull(), F.lit(1.0))
-        .otherwise(F.least(F.greatest(F.col("r_med"), F.lit(lo)), F.lit(hi))).alias("alpha"))
+        group, F.coalesce("median", F.lit(1.0)).alias("alpha"))
 
 
 def scaled_error(errors: DataFrame, alphas: DataFrame, alpha_col: str = "alpha",

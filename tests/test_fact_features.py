@@ -38,8 +38,8 @@ def test_product_growth(spark):
         totals[(p, f)] = totals.get((p, f), 0.0) + t
     for (p, f), r in got.items():
         for k in (1, 3):
-            prev = totals.get((p, _add_months(f, k)))
-            want = None if not prev else (totals[(p, f)] - prev) / prev
+            latest, prev = (totals.get((p, _add_months(f, back))) for back in (1, 1 + k))
+            want = None if latest is None or not prev else (latest - prev) / prev
             have = r[f"growth_{k}"]
             assert (have is None and want is None) or math.isclose(have, want), (p, f, k, have, want)
     assert set(got) == set(totals)

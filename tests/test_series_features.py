@@ -145,11 +145,11 @@ def test_macd_ppo_trix_definitions(panel):
         for i, g in enumerate(got[key]):
             n = i + 1
             assert _close(g["macd"], macd[i] if n >= 13 else None)
-            assert _close(g["macd_signal"], sig[i] if n >= 16 else None)
+            assert _close(g["macd_signal"], sig[i] if n >= 15 else None)
             assert _close(g["ppo"], ppo[i] if n >= 12 else None)
-            assert _close(g["ppo_signal"], psig[i] if n >= 21 else None)
+            assert _close(g["ppo_signal"], psig[i] if n >= 20 else None)
             tr = None
-            if n >= 36 and i > 0 and t3[i - 1] not in (None, 0):
+            if n >= 35 and i > 0 and t3[i - 1] not in (None, 0):
                 tr = 100 * (t3[i] - t3[i - 1]) / t3[i - 1]
             assert _close(g["trix"], tr)
 
