@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus_table, stored
+from panelcast.operators.panel import fits_broadcast
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -33,6 +34,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CHANCE = 0.05
 #: Words are removed, not masked, if at least this share of the texts that use them hold the identifier.
 REMOVAL_SHARE = 0.5
+_BLOCK = 256
 #: What may stand around a word; parts of addresses and numbers are no words.
 _OPENS, _CLOSES = r"(?<![^\s\p{Ps}\p{Pi}\"'])", r"(?=[\p{P}]{0,3}(?:\s|$))"
 TERM = _OPENS + r"\p{L}{3,}+" + _CLOSES
@@ -61,13 +63,30 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _running_sums(values: Column, start: Column) -> Column:
+    """Sums of an array up to each place, ``start`` first; it copies the sums at each step, so for short arrays only."""
+    return F.aggregate(values, F.array(start), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+
+
+def _ends(lengths: Column) -> Column:
+    """0 and the running sums of an array, in blocks, so that time hardly grows faster than the array."""
+    # An array of one row hands a value to a lambda function, so that it is computed once.
+    blocks = F.flatten(F.transform(F.array(lengths), lambda given: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(given) / _BLOCK).cast("int")),
+        lambda b: F.slice(given, b * _BLOCK + 1, F.lit(_BLOCK)))))
+
+    def summed(row: Column) -> Column:
+        totals = F.transform(row, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.transform(F.array(_running_sums(totals, F.lit(0))), lambda starts: F.flatten(F.transform(
+            row, lambda block, b: F.slice(_running_sums(block, F.get(starts, b)), F.lit(2), F.lit(_BLOCK))))))
+    return F.concat(F.array(F.lit(0)), F.flatten(F.transform(F.array(blocks), summed)))
+
+
 def _located(matches: Column, gaps: Column, shape) -> Column:
     """Apply ``shape(match, i, start, end)`` to each match, from the texts between the matches."""
-    lengths = F.flatten(F.transform(matches, lambda m, i: F.array(F.length(F.get(gaps, i)), F.length(m))))
-    ends = F.aggregate(lengths, F.array(F.lit(0)),
-                       lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
-    # A row of positions as a column of its own, so that it is summed once and not once per match.
-    return F.flatten(F.transform(F.array(ends), lambda at: F.transform(
+    lengths = F.flatten(F.transform(F.arrays_zip(F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match")),
+                                    lambda pair: F.array(F.length(pair["gap"]), F.length(pair["match"]))))
+    return F.flatten(F.transform(F.array(_ends(lengths)), lambda at: F.transform(
         matches, lambda m, i: shape(m, i, F.get(at, 2 * i + 1), F.get(at, 2 * i + 2)))))
 
 
@@ -146,7 +165,8 @@ def _revealing_places(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "of_version", F.xxhash64("text"))
     used = stored(texts.select("of", "of_version", F.explode(_words(F.col("text"))).alias("form"))
-                  .withColumn("term", F.lower("form")).join(revealing, "term").groupBy("of", "of_version")
+                  .withColumn("term", F.lower("form"))
+                  .join(F.broadcast(revealing) if fits_broadcast(revealing) else revealing, "term").groupBy("of", "of_version")
                   .agg(F.collect_set(F.struct("form", "removed")).alias("forms")), "used-words")
     # Texts without such words are dropped first, so that they are never shuffled.
     texts = texts.join(used.select("of_version").distinct(), "of_version", "left_semi")
@@ -190,8 +210,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = disclosing_spans(read_corpus_table(spark, root, "documents"))
     every = F.when(F.col("terms").isNull(), _places(F.col("spans"))).otherwise(
         F.sort_array(F.concat(_places(F.col("spans")), _places(F.col("terms")))))
-    counts = [F.size(F.filter("spans", lambda s, rank=i: s["rank"] == rank)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(PATTERNS)]
+    ranks = F.transform("spans", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
                         _listed(every).alias("spans"))
 
