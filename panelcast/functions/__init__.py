@@ -71,6 +71,31 @@ def finite_keep_null(c) -> Column:
         F.isnan(c) | (F.abs(c) == F.lit(math.inf)), F.lit(0.0)).otherwise(c)
 
 
+def log_offset(c, offset: float = 1.0) -> Column:
+    """ln(c + offset), NULL when that is not defined; ``exp_offset`` maps it back."""
+    return safe_log(col_(c) + F.lit(float(offset)))
+
+
+def exp_offset(c, offset: float = 1.0) -> Column:
+    """exp(c) - offset, the inverse of :func:`log_offset`."""
+    return F.exp(col_(c)) - F.lit(float(offset))
+
+
+def damped_ratio(target, base, adj: float) -> Column:
+    """(target + adj) / (base + adj), NULL when the divisor is 0."""
+    return safe_div(col_(target) + F.lit(float(adj)), col_(base) + F.lit(float(adj)))
+
+
+def from_damped_ratio(ratio, base, adj: float) -> Column:
+    """The target of a :func:`damped_ratio`."""
+    return col_(ratio) * (col_(base) + F.lit(float(adj))) - F.lit(float(adj))
+
+
+def size_weight(c) -> Column:
+    """The absolute value as a training weight, 0 for NULL, NaN and infinite values."""
+    return finite_or_zero(F.abs(col_(c)))
+
+
 def log1p_nonneg(c) -> Column:
     """ln(1 + c) for c >= 0, 0 for negative c, NULL for NULL."""
     c = col_(c)

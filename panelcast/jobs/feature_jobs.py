@@ -394,7 +394,7 @@ DEMAND_OUTLIER_MONTHS_SQL = with_ctes(PRODUCT_PANEL, """
 recent AS (SELECT product_id, fecha, tn, list(tn) OVER (PARTITION BY product_id ORDER BY fecha
                                                         ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS tons FROM ppanel),
 middle AS (SELECT *, list_median(tons) AS med FROM recent),
-spread AS (SELECT *, list_median(list_transform(tons, x -> abs(x - med))) AS mad FROM middle),
+spread AS (SELECT *, list_median(list_transform(tons, lambda x: abs(x - med))) AS mad FROM middle),
 scores AS (SELECT *, CASE WHEN len(tons) = 12 AND mad >= 0.000001 THEN (tn - med) / (1.4826 * mad) END AS score
            FROM spread)""", final="""
 SELECT product_id, fecha, tn, score, coalesce(abs(score) > 3, false) AS is_outlier FROM scores""")

@@ -48,6 +48,27 @@ SELECT product_id, fecha,
 FROM r""")
 
 
+def scaled_measures(spark: SparkSession, root: str) -> DataFrame:
+    """All measures of the product panel standardized per product, from one fit on months up to 2019-10."""
+    p = common.stored_product_panel(spark, root)
+    stats = _stored_stats(S.fit_columns(p, S.STANDARD, "tn|cust_request_.*|stock_.*", ["product_id"],
+                                        F.col("fecha") <= F.lit(SCALER_END)), "scaler_measures")
+    return S.scale_columns(p, S.STANDARD, stats, ["product_id"]).select(
+        "product_id", "fecha", *[f"{c}_scaled" for c in ("cust_request_qty", "cust_request_tn", "tn", "stock_final")])
+
+
+SCALED_MEASURES_SQL = with_ctes(PRODUCT_PANEL, """
+long AS (UNPIVOT (SELECT product_id, fecha, cust_request_qty, cust_request_tn, tn, stock_final FROM ppanel)
+         ON cust_request_qty, cust_request_tn, tn, stock_final INTO NAME c VALUE v),
+fitted AS (SELECT product_id, c, avg(v) AS mu, stddev_samp(v) AS sd FROM long WHERE fecha <= DATE '2019-10-01' GROUP BY ALL),
+scaled AS (SELECT l.product_id, l.fecha, l.c, CASE WHEN sd > 0 THEN (v - mu) / sd ELSE 0.0 END AS s
+           FROM long l LEFT JOIN fitted USING (product_id, c))""", final="""
+SELECT product_id, fecha, max(s) FILTER (WHERE c = 'cust_request_qty') AS cust_request_qty_scaled,
+       max(s) FILTER (WHERE c = 'cust_request_tn') AS cust_request_tn_scaled, max(s) FILTER (WHERE c = 'tn') AS tn_scaled,
+       max(s) FILTER (WHERE c = 'stock_final') AS stock_final_scaled
+FROM scaled GROUP BY product_id, fecha""")
+
+
 def robust_scale_by_product(spark: SparkSession, root: str) -> DataFrame:
     """tn scaled by its per-product median and interquartile range on months <= 2019-10."""
     p = common.stored_product_panel(spark, root)

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions import row_mean, safe_div
+from panelcast.functions import col_, row_mean, safe_div
 from panelcast.operators.panel import fits_broadcast
 
 
@@ -33,17 +33,21 @@ def monthly_totals(panel: DataFrame, group: str, value: str = "tn", name: str |
                  .agg(F.sum(value).alias(name)))
 
 
-def add_monthly_totals(panel: DataFrame, groups: list[str], value: str = "tn") -> DataFrame:
-    """``{value}_{g}_vendidas`` on every row: the month's total of its ``g`` value (NULL when g is)."""
+def add_monthly_totals(panel: DataFrame, groups: list[str], value: str = "tn",
+                       totals_from: DataFrame | None = None) -> DataFrame:
+    """``{value}_{g}_vendidas`` on every row: the month's total of its ``g`` value (NULL when g is).
+
+    For a filtered panel, ``totals_from`` can name the whole one, so that totals still cover all rows.
+    """
     out = panel
     for g in groups:
-        out = join_small(out, monthly_totals(panel, g, value), ["fecha", g])
+        out = join_small(out, monthly_totals(panel if totals_from is None else totals_from, g, value), ["fecha", g])
     return out
 
 
-def row_ratio(value: str, total: str, scale: float = 1000.0):
+def row_ratio(value, total, scale: float = 1000.0):
     """scale * value / (total + 1); NULL when the divisor is 0 or an operand is NULL."""
-    return safe_div(F.lit(scale) * F.col(value), F.col(total) + 1)
+    return safe_div(F.lit(scale) * col_(value), col_(total) + 1)
 
 
 def monthly_value_map(panel: DataFrame, group: str, value: str = "tn") -> DataFrame:
@@ -54,7 +58,7 @@ def monthly_value_map(panel: DataFrame, group: str, value: str = "tn") -> DataFr
     """
     t = monthly_totals(panel, group, value, "_t")
     months = panel.select("fecha").distinct()
-    maps = t.groupBy("fecha").agg(F.map_from_entries(F.collect_list(F.struct(group, "_t"))).alias(f"{group}_totals"))
+    maps = t.groupBy("fecha").agg(F.map_from_entries(F.collect_list(F.struct(F.col(group).cast("string"), "_t"))).alias(f"{group}_totals"))
     empty = F.create_map().cast(f"map<string,double>")
     return (months.join(maps, "fecha", "left")
                   .select("fecha", F.coalesce(F.col(f"{group}_totals"), empty).alias(f"{group}_totals")))

@@ -75,6 +75,13 @@ def row_level_error(pairs: DataFrame) -> DataFrame:
     )
 
 
+def weighted_r2(pairs: DataFrame, weight: str) -> DataFrame:
+    """Uncentered R squared per run, each row counted by its weight."""
+    w = F.col(weight)
+    error, size = F.sum(w * (F.col("p") - F.col("y")) ** 2), F.sum(w * F.col("y") ** 2)
+    return pairs.groupBy("run_id").agg((1 - safe_div(error, size)).alias("r2_weighted"))
+
+
 def regression_metrics(pairs: DataFrame) -> DataFrame:
     """Mean squared error, R squared and uncentered R squared per run."""
     sq = (F.col("p") - F.col("y")) ** 2
