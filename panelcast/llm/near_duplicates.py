@@ -9,10 +9,11 @@ a band of coordinates are candidates, and their full shingle sets decide.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus_table, stored
@@ -22,8 +23,10 @@ from panelcast.llm.shingles import WordHashes, mixed, shingle_set
 #: Two sets of similarity 0.75 share no band with probability (1 - 0.75**4)**32, about 5 in a million.
 BANDS, BAND_ROWS = 32, 4
 SIMILARITY_PERCENT = 75
-#: The lowest bits of two signatures differ in 16 of 128 places at similarity 0.75; 36 is over five deviations more.
-MAX_DIFFERENT_BITS = 36
+#: Each coordinate is also kept as four bits.  At similarity 0.75, 30 of 128 differ; 53 is almost five deviations more.
+SKETCH_BITS, MAX_DIFFERENT = 4, 53
+#: Sizes of sets within one class differ by at most this factor.
+SIZE_STEP = 1.05
 _BLOCK = 512
 
 
@@ -55,13 +58,14 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def lowest_bits(coordinates: np.ndarray) -> np.ndarray:
-    """The lowest bit of each coordinate, packed into 64-bit numbers."""
-    return np.packbits((coordinates & 1).astype(np.uint8)).view(np.int64)
+def sketch(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest four bits of each coordinate, packed into 64-bit numbers."""
+    low = (coordinates & 15).astype(np.uint8)
+    return (low[0::2] | low[1::2] << 4).view(np.int64)
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Set size, digest of the whole set, band keys and lowest signature bits of each document."""
+    """Set size, digest of the whole set, band keys and signature sketch of each document."""
     def fingerprints(batches):
         hashes = WordHashes()
         for batch in batches:
@@ -72,7 +76,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 coordinates = signature(shingles) if len(shingles) else None
                 bands.append(None if coordinates is None else band_keys(coordinates))
-                sketches.append(None if coordinates is None else lowest_bits(coordinates))
+                sketches.append(None if coordinates is None else sketch(coordinates))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
@@ -86,41 +90,95 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     def sets(batches):
         hashes = WordHashes()
         for batch in batches:
-            values = [shingle_set(text.as_py(), hashes).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.binary())],
+            values = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))],
                                              ["node", "shingles"])
-    return docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles array<long>")
+
+
+def _similar(common: Column, n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with so many in common are similar enough."""
+    return common * 100 >= (n + m - common) * SIMILARITY_PERCENT
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the candidate pairs ``(a, b)`` whose full sets are similar enough."""
-    def similar(batches):
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (left, right))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(similar, "a long, b long"))
+            .filter(_similar(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right")))
+            .select("a", "b"))
+
 
+def _promising() -> Column:
+    """False for pairs that set sizes or signatures rule out."""
+    def different(i: int) -> Column:
+        bits = F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    words = BANDS * BAND_ROWS * SKETCH_BITS // 64
+    return _similar(F.least("n", "m"), F.col("n"), F.col("m")) & (sum(map(different, range(words))) <= MAX_DIFFERENT)
 
-def _promising(pairs: DataFrame) -> DataFrame:
-    """Drop pairs that set sizes or signatures rule out; list each other pair once."""
-    different = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i)))
-                    for i in range(BANDS * BAND_ROWS // 64))
-    return (pairs.filter((F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILARITY_PERCENT)
-                         & (different <= MAX_DIFFERENT_BITS))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / math.log(SIZE_STEP)).cast("int")
+
+
+def _links_to_centres(members: DataFrame, traits: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare each node once, with the most central node that it meets most often.
+
+    Copies of a text resemble the text more than each other, so it meets more nodes than they do.
+    """
+    crowds = members.groupBy("a").agg(F.sum("size").alias("met"))
+    centres = members.join(crowds, "a").groupBy("bucket").agg(F.max_by("a", "met").alias("b"))
+    nearest = (members.join(centres, "bucket").filter("a != b").groupBy("a", "b").agg(F.count("*").alias("times"))
+               .groupBy("a").agg(F.max_by("b", "times").alias("b")))
+    pairs = (nearest.join(traits, "a").join(traits.toDF("b", "m", "other_sketch"), "b").filter(_promising())
+             .select("a", "b"))
+    return _confirmed(pairs, sets)
+
+
+def _links_between_components(members: DataFrame, traits: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Compare nodes that share a bucket but no component so far.
+
+    Shingles that no other of these nodes has (not used for ids with several texts) limit how similar a node can be to any of them, and so which
+    sizes its partners can have.  Bucket and size class together are the key of the join.  An altered copy
+    thus does not meet the thousands of other copies of its text that it cannot be similar to.
+    """
+    placed = stored(members.select("bucket", "a").join(found.withColumnRenamed("node", "a"), "a", "left")
+                    .withColumn("component", F.coalesce("component", "a")), "placed")
+    main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+            .agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts")).filter("parts > 1"))
+    undecided = stored(placed.join(main.drop("parts"), "bucket"), "undecided")
+
+    nodes = (traits.join(undecided, "a", "left_semi").groupBy("a").agg(F.count("*").alias("sets"))
+             .withColumnRenamed("a", "node"))
+    own = (sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("node").alias("a"), F.count("*").alias("nodes")).filter("nodes = 1")
+           .groupBy("a").agg(F.count("*").alias("own")))
+    single = own.join(nodes.filter("sets = 1"), F.col("a") == F.col("node"), "left_semi")
+    known = stored(traits.join(undecided, "a", "left_semi").join(single, "a", "left")
+                   .withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "shared-shingles")
+
+    undecided = undecided.join(known, "a")
+    least = F.ceil(F.col("n") * SIMILARITY_PERCENT / 100)
+    most = F.floor(F.col("shared") * (100 + SIMILARITY_PERCENT) / SIMILARITY_PERCENT) - F.col("n")
+    others = undecided.filter("component != main").filter(least <= most).select(
+        "bucket", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size_class"),
+        F.col("a").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other_sketch"),
+        F.col("component").alias("other"), F.col("shared").alias("other_shared"))
+    pairs = (undecided.withColumn("size_class", _size_class(F.col("n"))).join(others, ["bucket", "size_class"])
+             .filter((F.col("component") != F.col("other"))
+                     & _similar(F.least("shared", "other_shared"), F.col("n"), F.col("m")) & _promising())
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return _confirmed(pairs, sets)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Set size, smallest reachable id and whether it is the document's own, for each row of ``docs``.
 
-    Equal sets are one node, so copies never pair up.  In each bucket all nodes are first compared with
-    the bucket's smallest node.  That joins the large groups, whose members resemble a common original.
-    Only nodes outside the bucket's main component are then compared with the rest of the bucket.
+    Equal sets are one node, so copies never pair up.  Each node is first compared with one central node.
+    That joins the large groups, whose members resemble a common original.  Only nodes that share a bucket
+    but no component after that are compared with each other.
 
     Null and empty texts are linked with nothing.  Rows that share an id are one document.  Rows without
     an id join no group: their component is null and they are kept.
@@ -132,30 +190,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.when(F.col("doc_id") == F.col("node"), F.col("bands")).alias("bands")), "set-nodes")
 
     banded = rows.select(F.col("node").alias("a"), F.explode("bands").alias("bucket"))
-    shared = (banded.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("high"))
-              .filter("b != high").drop("high"))
+    shared = (banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("a").alias("low"), F.max("a").alias("high"))
+              .filter("low < high").drop("low", "high"))
     members = stored(banded.join(shared, "bucket"), "buckets")
-    nodes = members.select("a").distinct()
+    nodes = stored(members.select("a").distinct(), "nodes")
     traits = stored(rows.filter("bands is not null").join(nodes, F.col("node") == F.col("a"), "left_semi")
                     .select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "sketch"), "traits")
-    other_traits = traits.toDF("b", "m", "other_sketch")
     sets = stored(_shingle_sets(docs.join(nodes, docs["doc_id"] == nodes["a"], "left_semi")), "shingle-sets")
-    links = stored(_confirmed(_promising(
-        members.filter("a != b").select("a", "b").distinct().join(traits, "a").join(other_traits, "b")), sets), "links")
 
+    links = stored(_links_to_centres(members, traits, sets), "links")
     found = connected_components(links)
-    placed = (members.select("bucket", "a").join(traits, "a").join(found.withColumnRenamed("node", "a"), "a", "left")
-              .withColumn("component", F.coalesce("component", "a")))
-    placed = stored(placed, "placed")
-    main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
-            .agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-            .filter("parts > 1").select("bucket", F.col("main.component").alias("main")))
-    mixed_buckets = placed.join(main, "bucket")
-    others = mixed_buckets.filter("component != main").select(
-        "bucket", F.col("a").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other_sketch"),
-        F.col("component").alias("other"))
-    rest = _promising(mixed_buckets.join(others, "bucket").filter("component != other"))
-    more = stored(_confirmed(rest, sets), "links")
+    more = stored(_links_between_components(members, traits, sets, found), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
