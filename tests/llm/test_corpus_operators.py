@@ -237,6 +237,30 @@ def test_near_duplicate_groups_equal_all_pairs(spark, corpus):
     assert sorted(ids) == sorted(i for i in root if root[i] == i)
 
 
+def test_altered_copies_of_one_text_are_grouped_as_by_all_pairs(spark):
+    """Made-up copies with few or many replaced words; some copy another copy, and one id has two texts."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(120)]
+
+    def altered(text, changes):
+        text = list(text)
+        for place in rng.sample(range(len(text)), changes):
+            text[place] = f"new{rng.randrange(40)}"
+        return text
+    texts = [altered(words, rng.choice((1, 2, 3, 4, 5, 6))) for _ in range(50)]
+    texts += [altered(texts[i], 1) for i in range(0, 50, 5)] + [words]
+    rows = [(i, " ".join(t), "s") for i, t in enumerate(texts)] + [(0, "another text with this id", "s")]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                root[a] = root[b] = min(root[a], root[b])
+    assert 2 < len(set(root)) < len(root)
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == set(enumerate(root))
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 102), (101, 102), (5, 5)]
     random.Random(1).shuffle(links)
