@@ -132,6 +132,7 @@ def _links_to_centres(members: DataFrame, traits: DataFrame, sets: DataFrame) ->
     centres = members.join(crowds, "a").groupBy("bucket").agg(F.max_by("a", "met").alias("b"))
     nearest = (members.join(centres, "bucket").filter("a != b").groupBy("a", "b").agg(F.count("*").alias("times"))
                .groupBy("a").agg(F.max_by("b", "times").alias("b")))
+    traits = traits.drop("bands")
     pairs = (nearest.join(traits, "a").join(traits.toDF("b", "m", "other_sketch"), "b").filter(_promising())
              .select("a", "b"))
     return _confirmed(pairs, sets)
@@ -142,7 +143,8 @@ def _links_between_components(members: DataFrame, traits: DataFrame, sets: DataF
 
     Shingles that no other of these nodes has (not used for ids with several texts) limit how similar a node can be to any of them, and so which
     sizes its partners can have.  Bucket and size class together are the key of the join.  An altered copy
-    thus does not meet the thousands of other copies of its text that it cannot be similar to.
+    thus does not meet the thousands of other copies of its text that it cannot be similar to.  Of all buckets
+    that two nodes share, only the first one lists them as a pair.
     """
     placed = stored(members.select("bucket", "a").join(found.withColumnRenamed("node", "a"), "a", "left")
                     .withColumn("component", F.coalesce("component", "a")), "placed")
@@ -165,10 +167,13 @@ def _links_between_components(members: DataFrame, traits: DataFrame, sets: DataF
     others = undecided.filter("component != main").filter(least <= most).select(
         "bucket", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size_class"),
         F.col("a").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other_sketch"),
-        F.col("component").alias("other"), F.col("shared").alias("other_shared"))
+        F.col("component").alias("other"), F.col("shared").alias("other_shared"),
+        F.col("bands").alias("other_bands"))
+    first_shared = F.get(F.array_intersect("bands", "other_bands"), F.lit(0))
     pairs = (undecided.withColumn("size_class", _size_class(F.col("n"))).join(others, ["bucket", "size_class"])
              .filter((F.col("component") != F.col("other"))
-                     & _similar(F.least("shared", "other_shared"), F.col("n"), F.col("m")) & _promising())
+                     & _similar(F.least("shared", "other_shared"), F.col("n"), F.col("m")) & _promising()
+                     & (F.col("bucket") == first_shared))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return _confirmed(pairs, sets)
 
@@ -195,7 +200,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(banded.join(shared, "bucket"), "buckets")
     nodes = stored(members.select("a").distinct(), "nodes")
     traits = stored(rows.filter("bands is not null").join(nodes, F.col("node") == F.col("a"), "left_semi")
-                    .select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "sketch"), "traits")
+                    .select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "sketch", "bands"),
+                    "traits")
     sets = stored(_shingle_sets(docs.join(nodes, docs["doc_id"] == nodes["a"], "left_semi")), "shingle-sets")
 
     links = stored(_links_to_centres(members, traits, sets), "links")
