@@ -61,3 +61,9 @@ def test_monthly_vectors_follow_text_order(spark):
 def test_months_equal_those_of_the_panel(spark, odd):
     months = [r[0] for r in common.months(spark, odd).collect()]
     assert sorted(months) == sorted(r[0] for r in common.demand_panel(spark, odd).select("fecha").distinct().collect())
+
+
+def test_rows_that_stand_for_several(spark):
+    df = spark.createDataFrame([(0.0, 5), (2.0, 1), (3.0, 2), (None, 4)], "x DOUBLE, n BIGINT")
+    assert order_statistics(df, {"x": [1, 5, 6, 7, 8]}, "n") == {
+        ("x", 1): 0.0, ("x", 5): 0.0, ("x", 6): 2.0, ("x", 7): 3.0, ("x", 8): 3.0}
