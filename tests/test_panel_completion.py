@@ -73,3 +73,11 @@ def test_dense_rows_are_never_shuffled(tables):
     panel = P.build_demand_panel(*tables, extend_to=dt.date(2020, 1, 1))
     for df in (panel, panel.withColumn("previous", previous), P.product_month_panel(panel), P.complete_started_pairs(*tables)):
         assert shuffles_after_pairing(df) == 0
+
+
+def test_product_totals_need_no_idle_customers(tables):
+    panel = P.build_demand_panel(*tables)
+    buyers = P.build_demand_panel(*tables, idle=False)
+    assert buyers.exceptAll(panel).isEmpty()
+    assert buyers.count() == len(FACTS) + 2  # each product has one month without a fact
+    assert sorted(P.product_month_panel(buyers).collect()) == sorted(P.product_month_panel(panel).collect())
