@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from frames import month
 from panelcast.operators import panel as P
+from panelcast.operators.calendar import add_month_index
+from panelcast.sources.facts import merge_facts
 
 FACTS = [  # product, customer, month, plan, quantity, requested tons, tons
     (1, 1, 0, 1, 5.0, 2.0, 1.5), (1, 1, 3, None, None, 1.0, 1.0), (1, 2, 1, 0, 1.0, 1.0, None),
@@ -81,3 +83,29 @@ def test_product_totals_need_no_idle_customers(tables):
     assert buyers.exceptAll(panel).isEmpty()
     assert buyers.count() == len(FACTS) + 2  # each product has one month without a fact
     assert sorted(P.product_month_panel(buyers).collect()) == sorted(P.product_month_panel(panel).collect())
+
+
+def test_product_totals_join_facts_after_summing_them(tables):
+    panel, totals = P.build_demand_panel(*tables), P.build_product_totals(*tables)
+    assert totals.count() == totals.select("product_id", "fecha").distinct().count() == 8
+    assert sorted(P.product_month_panel(totals).collect()) == sorted(P.product_month_panel(panel).collect())
+
+
+def test_stored_facts_keep_customers_of_a_product_and_month_together(spark, tmp_path):
+    rows = [(month(m).strftime("%Y%m"), month(m), c, p, 1, 1.0, 1.0, float(c), dt.datetime(2020, 1, d))
+            for m in range(6) for p in range(5) for c in range(20) for d in (1, 2)]
+    deliveries = spark.createDataFrame(rows, "periodo STRING, fecha DATE, customer_id BIGINT, product_id BIGINT, "
+                                       "plan_precios_cuidados INT, cust_request_qty DOUBLE, cust_request_tn DOUBLE, "
+                                       "tn DOUBLE, load_ts TIMESTAMP").repartition(7)
+    merge_facts(deliveries).write.parquet(str(tmp_path / "facts"))
+    stored = spark.read.parquet(str(tmp_path / "facts"))
+    assert stored.count() == 600
+    assert stored.select("product_id", "fecha", F.input_file_name()).distinct().count() == 30
+
+
+def test_month_index_does_not_read_the_dense_rows_again(tables):
+    panel = P.build_demand_panel(*tables)
+    indexed = add_month_index(panel, months=P.panel_months(tables[0]))
+    assert indexed._jdf.queryExecution().optimizedPlan().toString().count("inline(") == 1
+    assert indexed.exceptAll(add_month_index(panel)).isEmpty()
+    assert indexed.count() == panel.count()
