@@ -345,8 +345,8 @@ FROM t""")
 
 def date_features(spark: SparkSession, root: str) -> DataFrame:
     """Year, month, quarter, days in month, global month index and its yearly sine and cosine."""
-    panel = common.demand_panel(spark, root)
-    return calendar.add_date_features(panel, months=common.months(spark, root)).select(
+    panel, months = common.panel_and_months(spark, root)
+    return calendar.add_date_features(panel, months=months).select(
         *KEY, "year", "mes", "quarter", "days_in_month", "date_id", "date_sin", "date_cos")
 
 
