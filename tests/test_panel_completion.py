@@ -53,6 +53,21 @@ def test_started_pairs_equal_brute_force(tables, monkeypatch, per_list):
     assert sorted((tuple(r) for r in rows), key=str) == started_pairs()
 
 
+@pytest.mark.parametrize("per_list", [10_000, 1])
+def test_equal_series_are_built_once_and_give_the_whole_panel(tables, monkeypatch, per_list):
+    monkeypatch.setattr(P, "CUSTOMERS_PER_LIST", per_list)
+    facts, stocks, products = tables
+    # Customers 4 and 5 buy only product 3, always in the same months; so their series of products 1 and 2 are equal.
+    twins = facts.filter("product_id = 2 AND customer_id = 3").drop("customer_id", "product_id").crossJoin(
+        facts.sparkSession.createDataFrame([(4, 3), (5, 3)], "customer_id BIGINT, product_id BIGINT"))
+    facts = facts.unionByName(twins).localCheckpoint()
+    panel, alike = P.distinct_series(facts, stocks, products, lambda df: df.localCheckpoint())
+    whole = P.build_demand_panel(facts, stocks, products)
+    assert sorted(map(str, P.for_alike_customers(panel, alike).collect())) == sorted(map(str, whole.collect()))
+    if per_list > 1:
+        assert panel.filter("product_id = 2 AND customer_id IN (4, 5)").select("customer_id").distinct().count() == 1
+
+
 @pytest.mark.parametrize("per_list", [10_000, 1])
 def test_lists_of_customers_do_not_change_the_panel(tables, monkeypatch, per_list):
     monkeypatch.setattr(P, "CUSTOMERS_PER_LIST", per_list)
