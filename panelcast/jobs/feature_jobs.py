@@ -3,7 +3,8 @@
 Each job builds the panel from the raw tables and adds its features with
 window expressions over the series key; the panel is hash-partitioned by that
 key when it is built, so these windows sort within partitions and never
-shuffle again.  The reference SQL beside each job states the same rule in
+shuffle again.  Customers who never bought a product have equal series of it,
+whose features are worked out once.  The reference SQL beside each job states the same rule in
 DuckDB's dialect over the raw tables.
 """
 
@@ -20,6 +21,7 @@ from panelcast.jobs.sql_parts import PANEL, PRODUCT_PANEL, with_ctes
 from panelcast.operators import calendar
 from panelcast.operators import recursive as R
 from panelcast.operators import windows as W
+from panelcast.operators.panel import for_alike_customers
 from panelcast.session import fresh_dir
 from panelcast.sources.tables import write_parquet
 
@@ -193,7 +195,8 @@ EMA_FEATURES_SQL = _ema_sql()
 
 def macd_ppo_trix(spark: SparkSession, root: str) -> DataFrame:
     """MACD (6, 13, 3), PPO (12, 3, 9) and TRIX (12) of tn per series."""
-    return R.macd_ppo_trix(common.demand_panel(spark, root), "tn")
+    panel, alike = common.distinct_series(spark, root)
+    return for_alike_customers(R.macd_ppo_trix(panel, "tn"), alike)
 
 
 def rsi_stoch_tsi_kama(spark: SparkSession, root: str) -> DataFrame:
