@@ -37,9 +37,10 @@ def _frame(n: int, part: str = "product_id, customer_id") -> str:
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Lags 1, 2, 3, 6, 12 of tn, and lags of requested tons and stock."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     spec = [("tn", [1, 2, 3, 6, 12]), ("cust_request_tn", [1, 12]), ("stock_final", [1])]
-    return panel.select(*KEY, *[W.lag_col(c, k).alias(f"{c}_lag_{k}") for c, ks in spec for k in ks])
+    rows = panel.select(*KEY, *[W.lag_col(c, k).alias(f"{c}_lag_{k}") for c, ks in spec for k in ks])
+    return for_alike_customers(rows, alike)
 
 
 LAG_FEATURES_SQL = with_ctes(PANEL, final=f"""
