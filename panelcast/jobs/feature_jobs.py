@@ -235,7 +235,8 @@ def bollinger_frame(panel: DataFrame, column: str = "tn", keys=None) -> DataFram
 
 def bollinger_ulcer_dpo_roc(spark: SparkSession, root: str) -> DataFrame:
     """Bollinger bands, ulcer index, detrended price oscillator and rate of change of tn."""
-    return bollinger_frame(common.demand_panel(spark, root), "tn")
+    panel, alike = common.distinct_series(spark, root)
+    return for_alike_customers(bollinger_frame(panel, "tn"), alike)
 
 
 BOLLINGER_ULCER_DPO_ROC_SQL = with_ctes(PANEL, f"""
