@@ -54,10 +54,11 @@ FROM panel {_W_SQL}""")
 
 def diff_pct_change_features(spark: SparkSession, root: str) -> DataFrame:
     """Differences and percent changes of tn against 1, 3 and 12 rows earlier."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     ks = [1, 3, 12]
-    return panel.select(*KEY, *[W.diff_expr("tn", k).alias(f"tn_diff_{k}") for k in ks],
+    rows = panel.select(*KEY, *[W.diff_expr("tn", k).alias(f"tn_diff_{k}") for k in ks],
                         *[W.pct_change_expr("tn", k).alias(f"tn_pct_change_{k}") for k in ks])
+    return for_alike_customers(rows, alike)
 
 
 DIFF_PCT_CHANGE_FEATURES_SQL = with_ctes(PANEL, final=f"""
