@@ -408,15 +408,16 @@ SELECT product_id, fecha, tn, score, coalesce(abs(score) > 3, false) AS is_outli
 
 def ratio_trend_features(spark: SparkSession, root: str) -> DataFrame:
     """Sold over requested tons, short minus long mean, stock cover and size-weighted quantity."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     m3, m6 = W.rolling("mean", "tn", 3), W.rolling("mean", "tn", 6)
     t = panel.select(*KEY, "tn", "cust_request_tn", "stock_final", "cust_request_qty", "sku_size",
                      m3.alias("_m3"), m6.alias("_m6"))
-    return t.select(*KEY,
+    rows = t.select(*KEY,
                     F.coalesce(safe_div("tn", "cust_request_tn"), F.lit(0.0)).alias("ratio_tn_request"),
                     (F.col("_m3") - F.col("_m6")).alias("tn_tendencia"),
                     safe_div("stock_final", F.col("_m3") + 1).alias("stock_ratio"),
                     (F.col("cust_request_qty") * F.col("sku_size")).cast("double").alias("qty_x_size"))
+    return for_alike_customers(rows, alike)
 
 
 RATIO_TREND_FEATURES_SQL = with_ctes(PANEL, f"""
