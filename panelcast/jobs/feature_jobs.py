@@ -155,9 +155,10 @@ ROLLING_AUTOCORR_TREND_SQL = _autocorr_sql()
 
 def diff_log_ratio_feature(spark: SparkSession, root: str) -> DataFrame:
     """ln((tn + 0.5) / (12-row mean two rows earlier + 0.5)), per series."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     m, ratio = W.log_ratio_to_lagged_mean("tn", 2, 12)
-    return panel.select(*KEY, "tn", m.alias("_m")).select(*KEY, ratio.alias("tn_log_ratio_2_12"))
+    rows = panel.select(*KEY, "tn", m.alias("_m")).select(*KEY, ratio.alias("tn_log_ratio_2_12"))
+    return for_alike_customers(rows, alike)
 
 
 DIFF_LOG_RATIO_FEATURE_SQL = with_ctes(PANEL, f"""
