@@ -271,7 +271,8 @@ def target_frame(panel: DataFrame, column: str = "tn", keys=None) -> DataFrame:
 
 def target_two_ahead(spark: SparkSession, root: str) -> DataFrame:
     """Targets per series row: tn two rows ahead, its change from now and both one-step changes."""
-    return target_frame(common.demand_panel(spark, root))
+    panel, alike = common.distinct_series(spark, root)
+    return for_alike_customers(target_frame(panel), alike)
 
 
 TARGET_TWO_AHEAD_SQL = with_ctes(PANEL, final=f"""
