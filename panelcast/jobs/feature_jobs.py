@@ -172,7 +172,8 @@ FROM b""")
 
 def ema_features(spark: SparkSession, root: str) -> DataFrame:
     """Exponential moving averages of tn with spans 3, 6 and 12."""
-    return R.ema_features(common.demand_panel(spark, root), "tn", (3, 6, 12))
+    panel, alike = common.distinct_series(spark, root)
+    return for_alike_customers(R.ema_features(panel, "tn", (3, 6, 12)), alike)
 
 
 def _ema_sql() -> str:
