@@ -75,9 +75,10 @@ ROLLING_STATS = ["mean", "std", "min", "max", "median"]
 
 def rolling_stats(spark: SparkSession, root: str, windows=(3, 6, 12)) -> DataFrame:
     """Trailing mean, sample std, min, max and exact median of tn over full windows."""
-    panel = common.demand_panel(spark, root)
-    return panel.select(*KEY, *[W.rolling(s, "tn", n).alias(f"tn_rolling_{s}_{n}")
+    panel, alike = common.distinct_series(spark, root)
+    rows = panel.select(*KEY, *[W.rolling(s, "tn", n).alias(f"tn_rolling_{s}_{n}")
                                 for n in windows for s in ROLLING_STATS])
+    return for_alike_customers(rows, alike)
 
 
 def _rolling_sql() -> str:
@@ -96,13 +97,13 @@ ROLLING_STATS_SQL = _rolling_sql()
 
 def rolling_shape_stats(spark: SparkSession, root: str, windows=(6, 12)) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis, and z-score of tn over full windows."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     cols = []
     for n in windows:
         cols += [W.rolling_skew("tn", n).alias(f"tn_rolling_skew_{n}"),
                  W.rolling_kurt("tn", n).alias(f"tn_rolling_kurt_{n}"),
                  W.rolling_zscore("tn", n).alias(f"tn_rolling_zscore_{n}")]
-    return panel.select(*KEY, *cols)
+    return for_alike_customers(panel.select(*KEY, *cols), alike)
 
 
 def _shape_sql() -> str:
@@ -125,14 +126,15 @@ ROLLING_SHAPE_STATS_SQL = _shape_sql()
 
 def rolling_autocorr_trend(spark: SparkSession, root: str) -> DataFrame:
     """Autocorrelation at lags 1 and 3 inside 12-row windows, and trend slopes over 6 and 12 rows."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     base = W.with_position(panel.select(*KEY, "tn"))
     base = base.select("*", W.lag_col("tn", 1).alias("_l1"), W.lag_col("tn", 3).alias("_l3"))
-    return base.select(*KEY,
+    rows = base.select(*KEY,
                        W.autocorr("tn", 12, 1, "_l1").alias("tn_autocorr_12_1"),
                        W.autocorr("tn", 12, 3, "_l3").alias("tn_autocorr_12_3"),
                        W.trend("tn", 6, "_pos").alias("tn_trend_6"),
                        W.trend("tn", 12, "_pos").alias("tn_trend_12"))
+    return for_alike_customers(rows, alike)
 
 
 def _autocorr_sql() -> str:
@@ -205,7 +207,8 @@ def macd_ppo_trix(spark: SparkSession, root: str) -> DataFrame:
 
 def rsi_stoch_tsi_kama(spark: SparkSession, root: str) -> DataFrame:
     """RSI 6, stochastic RSI (7, 3, 3), TSI (10, 4) and KAMA 10 of tn per series."""
-    return R.momentum_indicators(common.demand_panel(spark, root), "tn")
+    panel, alike = common.distinct_series(spark, root)
+    return for_alike_customers(R.momentum_indicators(panel, "tn"), alike)
 
 
 def bollinger_frame(panel: DataFrame, column: str = "tn", keys=None) -> DataFrame:
@@ -292,12 +295,13 @@ def log_ratio_target(df: DataFrame, base: str, target: str, adj: float) -> tuple
 
 def target_log_ratio(spark: SparkSession, root: str, adj: float = 50.0) -> DataFrame:
     """Damped log growth from now to two months ahead, and its inverse."""
-    panel = common.demand_panel(spark, root)
+    panel, alike = common.distinct_series(spark, root)
     t = panel.select(*KEY, "tn", W.lead_col("tn", 2).alias("target"))
     ratio, log_t, _ = log_ratio_target(t, "tn", "target", adj)
     t = t.select(*KEY, "tn", "target", ratio.alias("ratio_target"), log_t.alias("log_target"))
     back = F.exp("log_target") * (F.col("tn") + F.lit(adj)) - F.lit(adj)
-    return t.select(*KEY, "target", "ratio_target", "log_target", back.alias("back"))
+    rows = t.select(*KEY, "target", "ratio_target", "log_target", back.alias("back"))
+    return for_alike_customers(rows, alike)
 
 
 TARGET_LOG_RATIO_SQL = with_ctes(PANEL, f"""
